@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from balancete.functions.common import as_col
 
@@ -38,13 +39,13 @@ def _normalize_series(s: pd.Series, form: str) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize(form, v))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form (composed accents)."""
     return _normalize_series(s, "NFC")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC form (also folds full-width and other compatibility forms)."""
     return _normalize_series(s, "NFKC")
