@@ -38,17 +38,22 @@ def distinct_lines(ledger: DataFrame, *columns: str) -> DataFrame:
     return ledger.select(*cols).dropDuplicates(list(IDENTITY))
 
 
-def expense_lines(ledger: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def expense_lines(
+    ledger: DataFrame, extra: tuple[str, ...] = (), name_column: str | None = None
+) -> DataFrame:
     """Kept expense lines, typed, before registry enrichment.
 
     The keyword filter runs before de-duplication (copies agree on the
-    description), so only kept lines are shuffled.
+    description), so only kept lines are shuffled. The period is read from
+    the file name: the text after the last '/' of source_file, or the
+    column ``name_column`` when given.
     """
     kept = ledger.where(is_expense_description("descricao"))
+    naming = (name_column,) if name_column else ()
     lines = distinct_lines(
-        kept, "reg_ans", "cd_op", "descricao", "vl_saldo_final", *extra
+        kept, "reg_ans", "cd_op", "descricao", "vl_saldo_final", *extra, *naming
     )
-    name = file_name("source_file")
+    name = file_name(name_column or "source_file")
     return lines.select(
         "source_file",
         "line_no",
@@ -81,9 +86,10 @@ def consolidate_lines(
     registry: DataFrame,
     registry_rows: int | None = None,
     extra: tuple[str, ...] = (),
+    name_column: str | None = None,
 ) -> DataFrame:
     """Raw statement lines -> consolidated expense lines (lazy)."""
-    enriched = enrich(expense_lines(ledger, extra), registry, registry_rows)
+    enriched = enrich(expense_lines(ledger, extra, name_column), registry, registry_rows)
     return enriched.select(*CONSOLIDATED_COLUMNS, *extra)
 
 

@@ -139,3 +139,12 @@ fact_dim AS (
 )
 """
 )
+
+
+def sql_literal_sql(column: str) -> str:
+    """SQL rendering of a text literal: NULL/empty -> NULL, quotes and
+    backslashes doubled."""
+    return (
+        f"CASE WHEN {column} IS NULL OR {column} = '' THEN 'NULL' ELSE "
+        f"'''' || replace(replace({column}, '''', ''''''), '\\', '\\\\') || '''' END"
+    )
