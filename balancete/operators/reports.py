@@ -261,3 +261,20 @@ def market_concentration(accepted: DataFrame, k: int = 5) -> DataFrame:
             (F.col("_top").cast("double") / F.col("_total").cast("double") * 100).alias("top5_pct"),
         )
     )
+
+
+def formatted_state_report(consolidated: DataFrame) -> DataFrame:
+    """Totals per (ano, trimestre, uf) with a '1T/2025' label and BRL text."""
+    from balancete.functions import format_brl, period_label
+
+    totals = consolidated.groupBy("ano", "trimestre", "uf").agg(
+        money(F.sum("valor_despesa")).alias("total")
+    )
+    return totals.select(
+        "ano",
+        "trimestre",
+        "uf",
+        period_label("ano", "trimestre").alias("periodo"),
+        "total",
+        format_brl("total").alias("total_brl"),
+    )

@@ -200,6 +200,22 @@ def _store_status(wh: Warehouse, done, failure) -> None:
     status.coalesce(1).write.mode("overwrite").json(wh.path("status"))
 
 
+REFRESH_ALL_STAGES_SQL = (
+    CONSOLIDATED_CTE
+    + f"""
+SELECT 'consolidate_expense_lines' AS stage, CAST(count(*) AS BIGINT) AS rows_written FROM consolidated
+UNION ALL
+SELECT 'summarize_valid_expenses', CAST(count(*) AS BIGINT) FROM (
+    SELECT DISTINCT razao_social, uf FROM consolidated
+    WHERE valor_despesa > 0 AND {cnpj_valid_sql('cnpj')} AND razao_social IS NOT NULL)
+UNION ALL
+SELECT 'build_operator_dimension', CAST(count(*) AS BIGINT) FROM dim
+UNION ALL
+SELECT 'load_expense_fact', CAST(count(*) AS BIGINT) FROM accepted
+"""
+)
+
+
 DEFAULT_MERGE_CUTOFF = dt.datetime(2024, 1, 1)
 
 

@@ -19,6 +19,7 @@ from balancete.operators.lookup import (
 )
 from balancete.operators.quality import summarize_valid
 from balancete.operators.reports import dashboard_statistics
+from balancete.plans.consolidation import SUMMARIZE_VALID_EXPENSES_SQL
 from balancete.plans.inputs import Inputs
 from balancete.plans.sql import CONSOLIDATED_CTE, sql_literal_sql
 from balancete.plans.storage import Warehouse, typed
@@ -172,6 +173,9 @@ def write_zipped_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zipped_csv(spark, path, SUMMARY)
 
 
+WRITE_ZIPPED_CSV_SQL = SUMMARIZE_VALID_EXPENSES_SQL
+
+
 def export_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL inserts for the dimension and the consolidated lines.
 

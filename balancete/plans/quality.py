@@ -13,6 +13,7 @@ from balancete.plans.sql import (
     CONSOLIDATED_CTE,
     LEDGER_DISTINCT_CTE,
     amount_ok_sql,
+    cnpj_reason_sql,
     cnpj_valid_sql,
     expense_sql,
     key_sql,
@@ -52,6 +53,13 @@ def validate_registry_cnpjs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_registry_cnpjs(Inputs(spark, data_dir).registry)
 
 
+VALIDATE_REGISTRY_CNPJS_SQL = f"""
+SELECT row_no, cnpj, regexp_replace(cnpj, '[^0-9]', '', 'g') AS digitos,
+       ({cnpj_reason_sql('cnpj')}) IS NULL AS valido, {cnpj_reason_sql('cnpj')} AS motivo
+FROM operator_registry
+"""
+
+
 def registry_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry keys on several lines, and lines with a missing/bad key."""
     return quality.registry_key_violations(Inputs(spark, data_dir).registry)

@@ -277,3 +277,22 @@ SELECT p.ano, p.trimestre, CAST(p.n AS BIGINT) AS operadoras, CAST(p.total AS DE
 FROM p JOIN r USING (ano, trimestre) GROUP BY p.ano, p.trimestre, p.n, p.total
 """
 )
+
+
+def formatted_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per period and state, labelled '1T/2025', in Brazilian format."""
+    return ops.formatted_state_report(Inputs(spark, data_dir).consolidated())
+
+
+FORMATTED_STATE_REPORT_SQL = (
+    CONSOLIDATED_CTE
+    + """, t AS (
+    SELECT ano, trimestre, uf, CAST(sum(valor_despesa) AS DECIMAL(18,2)) AS total
+    FROM consolidated GROUP BY ALL
+)
+SELECT ano, trimestre, uf, trimestre || '/' || ano AS periodo, total,
+       CASE WHEN total < 0 THEN '-' ELSE '' END
+       || translate(format('{:,.2f}', abs(CAST(total AS DOUBLE))), ',.', '.,') AS total_brl
+FROM t
+"""
+)

@@ -148,3 +148,23 @@ def sql_literal_sql(column: str) -> str:
         f"CASE WHEN {column} IS NULL OR {column} = '' THEN 'NULL' ELSE "
         f"'''' || replace(replace({column}, '''', ''''''), '\\', '\\\\') || '''' END"
     )
+
+
+def cnpj_reason_sql(column: str) -> str:
+    """SQL for the first failing tax-id test (NULL when valid)."""
+    d = f"regexp_replace({column}, '[^0-9]', '', 'g')"
+    w1 = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
+    w2 = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
+
+    def dig(i):
+        return f"(ascii(substr({d}, {i}, 1)) - 48)"
+
+    def check(ws):
+        s = " + ".join(f"{dig(i + 1)} * {w}" for i, w in enumerate(ws))
+        return f"(CASE WHEN ({s}) % 11 < 2 THEN 0 ELSE 11 - ({s}) % 11 END)"
+
+    return (
+        f"CASE WHEN {column} IS NULL THEN 'nulo' WHEN length({d}) <> 14 THEN 'tamanho' "
+        f"WHEN {d} = repeat(substr({d}, 1, 1), 14) THEN 'repetido' "
+        f"WHEN {dig(13)} <> {check(w1)} THEN 'digito1' WHEN {dig(14)} <> {check(w2)} THEN 'digito2' END"
+    )

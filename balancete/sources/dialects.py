@@ -38,11 +38,12 @@ def first_line(text: Column) -> Column:
     return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
 
 
-def profile_files(files: DataFrame) -> DataFrame:
+def profile_files(files: DataFrame, candidates=CANDIDATES) -> DataFrame:
     """One profile row per file: encoding, separator, header, status, reason.
 
     ``files`` has columns (source, content). The encoding is 'UTF-8-BOM'
-    when a leading UTF-8 byte-order mark was removed.
+    when a leading UTF-8 byte-order mark was removed. ``candidates`` are
+    (encoding, separator) pairs in order of preference.
     """
     content = F.col("content")
     has_bom = F.substring(content, 1, 3) == F.lit(UTF8_BOM)
@@ -59,21 +60,21 @@ def profile_files(files: DataFrame) -> DataFrame:
         "*",
         *[
             split_fields(lines[enc], sep).alias(f"_h{i}")
-            for i, (enc, sep) in enumerate(CANDIDATES)
+            for i, (enc, sep) in enumerate(candidates)
         ],
     )
     valid = {
         i: (F.col("_utf8_ok") if enc == "UTF-8" else F.lit(True)) & (F.size(f"_h{i}") > 1)
-        for i, (enc, _) in enumerate(CANDIDATES)
+        for i, (enc, _) in enumerate(candidates)
     }
     winner = F.lit(None).cast("int")
-    for i in reversed(range(len(CANDIDATES))):
+    for i in reversed(range(len(candidates))):
         winner = F.when(valid[i], F.lit(i)).otherwise(winner)
     empty = F.length("content") == 0
     enc_name = F.lit(None).cast("string")
     sep_name = F.lit(None).cast("string")
     header = F.lit(None).cast("array<string>")
-    for i, (enc, sep) in enumerate(CANDIDATES):
+    for i, (enc, sep) in enumerate(candidates):
         label = F.when(F.col("_bom"), F.lit("UTF-8-BOM")).otherwise(F.lit(enc)) if enc == "UTF-8" else F.lit(enc)
         enc_name = F.when(F.col("_w") == i, label).otherwise(enc_name)
         sep_name = F.when(F.col("_w") == i, F.lit(sep)).otherwise(sep_name)
