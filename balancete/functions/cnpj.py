@@ -35,16 +35,9 @@ def _check_digit(digits: Column, weights) -> Column:
     return F.when(rest < 2, F.lit(0)).otherwise(F.lit(11) - rest)
 
 
-def cnpj_failure(col) -> Column:
-    """First failing test of a tax id, or NULL when it is valid.
-
-    Order: 'nulo' (NULL), 'tamanho' (not 14 digits), 'repetido' (one digit
-    14 times), 'digito1' (13th digit wrong), 'digito2' (14th digit wrong).
-    """
-    raw = as_col(col)
-    d = digits_only(raw)
+def _failure_of_digits(d: Column) -> Column:
     return (
-        F.when(raw.isNull(), F.lit("nulo"))
+        F.when(d.isNull(), F.lit("nulo"))
         .when(F.length(d) != 14, F.lit("tamanho"))
         .when(d == F.repeat(F.substring(d, 1, 1), 14), F.lit("repetido"))
         .when(_digit(d, 13) != _check_digit(d, FIRST_CHECK_WEIGHTS), F.lit("digito1"))
@@ -52,6 +45,18 @@ def cnpj_failure(col) -> Column:
     )
 
 
+def cnpj_failure(col) -> Column:
+    """First failing test of a tax id, or NULL when it is valid.
+
+    Order: 'nulo' (NULL), 'tamanho' (not 14 digits), 'repetido' (one digit
+    14 times), 'digito1' (13th digit wrong), 'digito2' (14th digit wrong).
+    The digits are bound once per row through a one-element array, so the
+    regular expression is not re-run by every check.
+    """
+    bound = F.transform(F.array(digits_only(col)), _failure_of_digits)
+    return F.element_at(bound, 1)
+
+
 def is_valid_cnpj(col) -> Column:
     """True when the tax id passes every check; never NULL."""
     return cnpj_failure(col).isNull()

@@ -30,12 +30,14 @@ NOT_AVAILABLE = "N/A"
 def distinct_lines(ledger: DataFrame, *columns: str) -> DataFrame:
     """One row per line identity (source_file, line_no).
 
-    Copies of a line are whole-row repeats, so any copy represents it. The
+    Copies of a line are whole-row repeats of the delivered table, so a
+    plain ``distinct`` over the identity and the needed columns removes
+    them. It plans as a hash aggregate with a map-side partial pass; the
     shuffle is on the identity, which spreads evenly even when one operator
     owns a large share of the lines.
     """
     cols = list(dict.fromkeys([*IDENTITY, *columns]))
-    return ledger.select(*cols).dropDuplicates(list(IDENTITY))
+    return ledger.select(*cols).distinct()
 
 
 def expense_lines(
@@ -43,24 +45,31 @@ def expense_lines(
 ) -> DataFrame:
     """Kept expense lines, typed, before registry enrichment.
 
-    The keyword filter runs before de-duplication (copies agree on the
-    description), so only kept lines are shuffled. The period is read from
-    the file name: the text after the last '/' of source_file, or the
-    column ``name_column`` when given.
+    The keyword filter and the key and amount parsing run before the
+    de-duplication shuffle, so only kept lines travel, with an INT key and
+    a decimal amount instead of their text. The period is read from the
+    file name after the shuffle: the text after the last '/' of
+    source_file, or the column ``name_column`` when given.
     """
     kept = ledger.where(is_expense_description("descricao"))
     naming = (name_column,) if name_column else ()
-    lines = distinct_lines(
-        kept, "reg_ans", "cd_op", "descricao", "vl_saldo_final", *extra, *naming
-    )
-    name = file_name(name_column or "source_file")
-    return lines.select(
+    typed_lines = kept.select(
         "source_file",
         "line_no",
         coerce_key(F.coalesce("reg_ans", "cd_op")).alias("registro_ans"),
+        parse_amount("vl_saldo_final").alias("valor_despesa"),
+        "descricao",
+        *extra,
+        *naming,
+    ).distinct()
+    name = file_name(name_column or "source_file")
+    return typed_lines.select(
+        "source_file",
+        "line_no",
+        "registro_ans",
         year_from_name(name).alias("ano"),
         quarter_from_name(name).alias("trimestre"),
-        parse_amount("vl_saldo_final").alias("valor_despesa"),
+        "valor_despesa",
         "descricao",
         *extra,
     )

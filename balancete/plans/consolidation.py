@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.consolidate import consolidate_lines, lines_read_and_kept
 from balancete.operators.fact import FACT_COLUMNS, fact_rows, orphan_lines, with_row_ids
-from balancete.operators.quality import flag_quality, summarize_valid
+from balancete.operators.quality import flag_quality, summarize_flagged, summarize_valid
 from balancete.plans.inputs import Inputs
 from balancete.plans.joins import bounded_broadcast
 from balancete.plans.sql import CONSOLIDATED_CTE, cents_sql, cnpj_valid_sql, round_div_sql
@@ -103,21 +103,21 @@ def export_summary(wh: Warehouse, summary: DataFrame) -> DataFrame:
 def summarize_valid_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate consolidated lines and summarise per legal name and state.
 
-    Stores the summary, its CSV and zip, and the total and valid line counts.
+    Stores the summary, its CSV and zip, and the total and valid line
+    counts. The counts are observed while the summary is computed, so the
+    lines are consolidated once.
     """
     inputs = Inputs(spark, data_dir)
     wh = Warehouse(spark, "summarize_valid_expenses")
-    consolidated = store_consolidated(wh, inputs.consolidated())
-    wh.save(validation_counts(consolidated), "contagem_validacao")
-    return export_summary(wh, summarize_valid(consolidated))
-
-
-def validation_counts(consolidated: DataFrame) -> DataFrame:
-    flagged = flag_quality(consolidated)
-    return flagged.agg(
+    counts = Observation("contagem_validacao")
+    flagged = flag_quality(inputs.consolidated()).observe(
+        counts,
         F.count(F.lit(1)).alias("linhas_total"),
         F.count_if(F.col("cnpj_valido") & F.col("valor_valido")).alias("linhas_validas"),
     )
+    stored = export_summary(wh, summarize_flagged(flagged))
+    wh.save(spark.createDataFrame([counts.get]), "contagem_validacao")
+    return stored
 
 
 SUMMARIZE_VALID_EXPENSES_SQL = (

@@ -232,13 +232,18 @@ def export_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = resolve_identifiers(history_identifiers(requests), dim, inputs.registry_rows)
     history = exports.history_documents(operator_history(resolved, consolidated))
     stats = exports.statistics_document(dashboard_statistics(consolidated))
-    lists.select("documento").write.mode("overwrite").text(wh.path("json/operadoras"))
+    docs = lists.unionByName(history.select("tipo", "chave", "documento")).unionByName(stats)
+    stored = wh.save(docs, "respostas", partition_by=("tipo",))
+    for kind in ("operadoras", "estatisticas"):
+        stored.where(F.col("tipo") == kind).select("documento").write.mode("overwrite").text(
+            wh.path(f"json/{kind}")
+        )
+    # histories: one JSON line per expense line, ordered by identifier and period
     (
         history.repartitionByRange("chave", "ano", "trimestre", "source_file", "line_no")
         .sortWithinPartitions("chave", "ano", "trimestre", "source_file", "line_no")
-        .select(F.concat(F.to_json(F.struct(F.col("chave").alias("identificador"))), F.lit("\t"), "documento"))
+        .select("linha")
         .write.mode("overwrite")
         .text(wh.path("json/despesas"))
     )
-    stats.select("documento").write.mode("overwrite").text(wh.path("json/estatisticas"))
-    return lists.unionByName(history.select("tipo", "chave", "documento")).unionByName(stats)
+    return stored.select("tipo", "chave", "documento")

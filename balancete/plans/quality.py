@@ -24,18 +24,21 @@ from balancete.plans.storage import Warehouse
 
 
 def flag_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tax-id and amount flags per consolidated line; failing lines are
-    written to a quarantine table."""
+    """Tax-id and amount flags per consolidated line.
+
+    Lines failing either check are written to a quarantine table, partitioned
+    by period like the consolidated table.
+    """
     inputs = Inputs(spark, data_dir)
     flagged = quality.flag_quality(inputs.consolidated())
     wh = Warehouse(spark, "flag_line_quality")
-    stored = wh.save(flagged, "linhas_sinalizadas", sort_by=("source_file", "line_no"))
     wh.save(
-        stored.where(~(F.col("cnpj_valido") & F.col("valor_valido"))),
+        flagged.where(~(F.col("cnpj_valido") & F.col("valor_valido"))),
         "quarentena",
-        sort_by=("source_file", "line_no"),
+        ("ano", "trimestre"),
+        ("source_file", "line_no"),
     )
-    return stored.select("source_file", "line_no", "cnpj_valido", "valor_valido")
+    return flagged.select("source_file", "line_no", "cnpj_valido", "valor_valido")
 
 
 FLAG_LINE_QUALITY_SQL = (

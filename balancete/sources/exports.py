@@ -102,10 +102,20 @@ def history_documents(history: DataFrame) -> DataFrame:
             _text("descricao").alias("descricao"),
         )
     )
+    line = F.to_json(
+        F.struct(
+            F.col("identificador"),
+            F.col("ano"),
+            F.col("trimestre"),
+            F.col("valor_despesa").cast("double").alias("valor_despesa"),
+            _text("descricao").alias("descricao"),
+        )
+    )
     return history.select(
         F.lit("despesas").alias("tipo"),
         F.col("identificador").alias("chave"),
         doc.alias("documento"),
+        line.alias("linha"),
         "ano",
         "trimestre",
         "source_file",
