@@ -47,9 +47,12 @@ def expense_lines(
 
     The keyword filter and the key and amount parsing run before the
     de-duplication shuffle, so only kept lines travel, with an INT key and
-    a decimal amount instead of their text. The period is read from the
-    file name after the shuffle: the text after the last '/' of
-    source_file, or the column ``name_column`` when given.
+    a decimal amount instead of their text. De-duplicating on the identity
+    (any copy represents a line: copies are whole-row repeats) lets the
+    optimizer drop columns a query does not use, such as the description,
+    and aggregate by hash when the remaining columns are fixed-width. The
+    period is read from the file name after the shuffle: the text after
+    the last '/' of source_file, or the column ``name_column`` when given.
     """
     kept = ledger.where(is_expense_description("descricao"))
     naming = (name_column,) if name_column else ()
@@ -61,7 +64,7 @@ def expense_lines(
         "descricao",
         *extra,
         *naming,
-    ).distinct()
+    ).dropDuplicates(list(IDENTITY))
     name = file_name(name_column or "source_file")
     return typed_lines.select(
         "source_file",
