@@ -14,7 +14,7 @@ from balancete.operators.quality import flag_quality, summarize_flagged, summari
 from balancete.plans.inputs import Inputs
 from balancete.plans.joins import bounded_broadcast
 from balancete.plans.sql import CONSOLIDATED_CTE, cents_sql, cnpj_valid_sql, round_div_sql
-from balancete.plans.storage import PERIOD_PARTITIONS, Warehouse, typed
+from balancete.plans.storage import PERIOD_PARTITIONS, Warehouse, period_filter, touched_periods, typed
 from balancete.schemas import CONSOLIDATED, DIMENSION, SUMMARY
 from balancete.sources.stage_csv import write_stage_csv
 from balancete.sources.zipped_csv import write_zipped_csv
@@ -228,14 +228,13 @@ def merge_lines(wh: Warehouse, table: str, batch: DataFrame) -> None:
     are staged first, since a table cannot be overwritten while read.
     Merging the same batch again leaves the table unchanged.
     """
-    batch = typed(batch, CONSOLIDATED)
-    touched = batch.select(*PERIOD_PARTITIONS).distinct()
-    current = wh.read(table, list(CONSOLIDATED.fieldNames())).join(
-        F.broadcast(touched), list(PERIOD_PARTITIONS), "left_semi"
-    )
+    batch = typed(batch, CONSOLIDATED).persist()
+    periods = touched_periods(batch)
+    current = wh.read(table, list(CONSOLIDATED.fieldNames())).where(period_filter(periods))
     kept = current.join(batch.select(*IDENTITY), list(IDENTITY), "left_anti")
     staged = wh.save(kept.unionByName(batch), f"{table}_merge_stage", sort_by=IDENTITY)
     wh.overwrite_partitions(staged, table)
+    batch.unpersist()
 
 
 def merge_new_lines_into_fact(

@@ -80,6 +80,29 @@ class Warehouse:
         self.spark.catalog.dropTempView(view)
 
 
+def touched_periods(df: DataFrame) -> list[tuple[int, str]]:
+    """Distinct (ano, trimestre) of ``df``, as a driver-side list.
+
+    The list is bounded: four quarter labels over the fixed range of
+    statement years. Used as literal filters it guarantees that only the
+    touched partitions of a stored table are listed and read.
+    """
+    return [(r[0], r[1]) for r in df.select(*PERIOD_PARTITIONS).distinct().collect()]
+
+
+def period_filter(periods: list[tuple[int, str]]):
+    """Column predicate selecting exactly the given (ano, trimestre) pairs."""
+    from pyspark.sql import functions as F
+
+    if not periods:
+        return F.lit(False)
+    cond = None
+    for ano, tri in periods:
+        one = (F.col("ano") == F.lit(ano)) & (F.col("trimestre") == F.lit(tri))
+        cond = one if cond is None else cond | one
+    return cond
+
+
 def _literal(v) -> str:
     if isinstance(v, str):
         return "'" + v.replace("'", "''") + "'"

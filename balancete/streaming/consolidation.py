@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.operators.consolidate import consolidate_lines
-from balancete.plans.storage import typed
+from balancete.plans.storage import period_filter, touched_periods, typed
 from balancete.schemas import CONSOLIDATED, LEDGER_LINES
 
 IDENTITY = ["source_file", "line_no"]
@@ -69,11 +69,10 @@ class ConsolidationSink:
             earlier = spark.createDataFrame([], "source_file string, line_no long")
             mine = earlier
         else:
-            # A batch touches few periods (one label per quarter of the fixed
-            # year range), so that list is broadcast; partition pruning and
-            # the file filter keep the identity lookup to the touched files.
-            periods = F.broadcast(lines.select(*PERIOD).distinct())
-            touched = stored.join(periods, PERIOD, "left_semi")
+            # Only the partitions of the periods this batch touches are read
+            # (a bounded list applied as literal filters), and within them
+            # only the batch's files.
+            touched = stored.where(period_filter(touched_periods(lines)))
             touched = touched.join(lines.select("source_file").distinct(), "source_file", "left_semi")
             earlier = touched.where(F.col(BATCH) < batch_id).select(*IDENTITY)
             mine = touched.where(F.col(BATCH) == batch_id).select(*IDENTITY)
