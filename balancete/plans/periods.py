@@ -143,3 +143,25 @@ def approx_distinct_operators_per_state(spark: SparkSession, data_dir: str) -> D
 def sample_audit_lines(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 7) -> DataFrame:
     """A reproducible uniform sample of min(n, k) lines per period."""
     return approx.sample_per_period(Inputs(spark, data_dir).consolidated(), k, seed)
+
+
+def expense_yoy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's quarter total against the same quarter a year earlier."""
+    return periods.year_over_year_by_state(Inputs(spark, data_dir).consolidated())
+
+
+EXPENSE_YOY_BY_STATE_SQL = (
+    CONSOLIDATED_CTE
+    + """, t AS (
+    SELECT uf, ano, trimestre, CAST(sum(valor_despesa) AS DECIMAL(18,2)) AS total
+    FROM consolidated GROUP BY ALL
+)
+SELECT a.uf, a.ano, a.trimestre, a.total, b.total AS total_ano_anterior,
+       CASE WHEN b.total IS NOT NULL AND b.total <> 0 THEN
+         CAST(CAST(sign(CAST((a.total - b.total) * 100 AS HUGEINT)) * sign(CAST(b.total * 100 AS HUGEINT))
+           * ((2 * abs(CAST((a.total - b.total) * 100 AS HUGEINT)) * 10000 + abs(CAST(b.total * 100 AS HUGEINT)))
+              // (2 * abs(CAST(b.total * 100 AS HUGEINT)))) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))
+       END AS variacao_pct
+FROM t a LEFT JOIN t b ON a.uf = b.uf AND a.trimestre = b.trimestre AND b.ano = a.ano - 1
+"""
+)

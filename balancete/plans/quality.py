@@ -216,3 +216,31 @@ SELECT source_file, ano_nome, trimestre_nome, ano_data, trimestre_data, CAST(cou
 FROM x WHERE ano_data <> ano_nome OR trimestre_data <> trimestre_nome GROUP BY ALL
 """
 )
+
+
+def operator_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operators whose later registry lines change name, state or tax id."""
+    return quality.registry_changes(Inputs(spark, data_dir).registry)
+
+
+OPERATOR_REGISTRY_CHANGES_SQL = f"""
+WITH r AS (
+    SELECT {key_sql('registro_ans')} AS k, row_no, razao_social, uf, cnpj FROM operator_registry
+), g AS (
+    SELECT k AS registro_ans, CAST(count(*) AS BIGINT) AS linhas, min(row_no) AS primeira_linha,
+           max(row_no) AS ultima_linha,
+           arg_min_null(razao_social, row_no) AS razao_social_primeira, arg_min_null(uf, row_no) AS uf_primeira,
+           arg_min_null(cnpj, row_no) AS cnpj_primeira,
+           arg_max_null(razao_social, row_no) AS razao_social_ultima, arg_max_null(uf, row_no) AS uf_ultima,
+           arg_max_null(cnpj, row_no) AS cnpj_ultima
+    FROM r WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1
+)
+SELECT registro_ans, linhas, primeira_linha, ultima_linha, razao_social_primeira, uf_primeira,
+       cnpj_primeira, razao_social_ultima, uf_ultima, cnpj_ultima,
+       razao_social_primeira IS DISTINCT FROM razao_social_ultima AS mudou_razao_social,
+       uf_primeira IS DISTINCT FROM uf_ultima AS mudou_uf,
+       cnpj_primeira IS DISTINCT FROM cnpj_ultima AS mudou_cnpj
+FROM g
+WHERE razao_social_primeira IS DISTINCT FROM razao_social_ultima OR uf_primeira IS DISTINCT FROM uf_ultima
+   OR cnpj_primeira IS DISTINCT FROM cnpj_ultima
+"""

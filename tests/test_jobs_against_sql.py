@@ -56,6 +56,8 @@ JOBS = [
     (periods, "missing_quarter_reports"),
     (periods, "expense_trend_forecast"),
     (periods, "expense_outlier_lines"),
+    (periods, "expense_yoy_by_state"),
+    (quality, "operator_registry_changes"),
     (groups, "namesake_operators"),
     (groups, "shared_cnpj_operators"),
     (files, "stage_csv_round_trip"),
