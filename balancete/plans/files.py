@@ -51,10 +51,11 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.members(unpacked)
 
 
-def _text_files(inputs: Inputs) -> DataFrame:
+def _text_files(inputs: Inputs, unpacked: DataFrame | None = None) -> DataFrame:
     files = inputs.tables.ledger_files
-    members = archives.members(archives.unpack_archives(files))
-    return dialects.text_files(files, members)
+    if unpacked is None:
+        unpacked = archives.unpack_archives(files)
+    return dialects.text_files(files, archives.members(unpacked))
 
 
 def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,14 @@ def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(inputs: Inputs, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
-    files = _text_files(inputs).persist(StorageLevel.DISK_ONLY)
+    """Unpack archives once (unreadable ones stored with the reason),
+    profile every text file (stored) and parse the readable ones."""
+    unpacked = archives.unpack_archives(inputs.tables.ledger_files).persist(StorageLevel.DISK_ONLY)
+    wh.save(archives.unreadable(unpacked), "arquivos_ilegiveis")
+    files = _text_files(inputs, unpacked).persist(StorageLevel.DISK_ONLY)
     profiles = wh.save(dialects.profile_files(files), "perfis")
     parsed = mixed_csv.parse_profiled(files, profiles)
+    unpacked.unpersist()
     return files, profiles, parsed
 
 

@@ -86,7 +86,9 @@ def operator_expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = lookup.history_identifiers(inputs.tables.api_requests)
     resolved = lookup.resolve_identifiers(ids, inputs.dimension(True), inputs.registry_rows)
     history = lookup.operator_history(resolved, inputs.consolidated())
-    return history.sortWithinPartitions("identificador", "ano", "trimestre", "source_file", "line_no")
+    # A global sort range-partitions on the full key, so one identifier with
+    # many lines spans several ordered partitions instead of one task.
+    return history.orderBy("identificador", "ano", "trimestre", "source_file", "line_no")
 
 
 OPERATOR_EXPENSE_HISTORY_SQL = (

@@ -114,7 +114,7 @@ def archive_members(data_dir):
     return out, bad
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_expand_archives(spark, folder):
     from tests.conftest import data_root
 
@@ -160,7 +160,7 @@ def profile(content: bytes):
     return (None, None, None, "skipped", "no dialect")
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_detect_csv_dialects(spark, folder):
     from tests.conftest import data_root
 
@@ -191,7 +191,7 @@ def parsed_rows(data_dir):
     return rows
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_read_mixed_csv_rows(spark, folder):
     from tests.conftest import data_root
 
@@ -201,7 +201,7 @@ def test_read_mixed_csv_rows(spark, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_consolidate_expense_files(spark, folder):
     from tests.conftest import data_root
 
