@@ -114,3 +114,11 @@ def lines_read_and_kept(ledger: DataFrame, consolidated: DataFrame) -> DataFrame
         "linhas_lidas",
         F.coalesce("linhas_despesa", F.lit(0)).alias("linhas_despesa"),
     )
+
+
+def attach_state_if_missing(lines: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
+    """Add the operator's state by a left join only when ``lines`` has none."""
+    if "uf" in lines.columns:
+        return lines
+    states = bounded_broadcast(dim.select("registro_ans", "uf"), dim_rows)
+    return lines.join(states, "registro_ans", "left")

@@ -51,8 +51,7 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.members(unpacked)
 
 
-def _text_files(inputs: Inputs, unpacked: DataFrame | None = None) -> DataFrame:
-    files = inputs.tables.ledger_files
+def _text_files(files: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
     if unpacked is None:
         unpacked = archives.unpack_archives(files)
     return dialects.text_files(files, archives.members(unpacked))
@@ -61,15 +60,15 @@ def _text_files(inputs: Inputs, unpacked: DataFrame | None = None) -> DataFrame:
 def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoding, separator and header of every delivered text file, or why
     it was skipped."""
-    return dialects.profile_files(_text_files(Inputs(spark, data_dir)))
+    return dialects.profile_files(_text_files(Inputs(spark, data_dir).tables.ledger_files))
 
 
-def _parsed(inputs: Inputs, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _parsed(delivered: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Unpack archives once (unreadable ones stored with the reason),
     profile every text file (stored) and parse the readable ones."""
-    unpacked = archives.unpack_archives(inputs.tables.ledger_files).persist(StorageLevel.DISK_ONLY)
+    unpacked = archives.unpack_archives(delivered).persist(StorageLevel.DISK_ONLY)
     wh.save(archives.unreadable(unpacked), "arquivos_ilegiveis")
-    files = _text_files(inputs, unpacked).persist(StorageLevel.DISK_ONLY)
+    files = _text_files(delivered, unpacked).persist(StorageLevel.DISK_ONLY)
     profiles = wh.save(dialects.profile_files(files), "perfis")
     parsed = mixed_csv.parse_profiled(files, profiles)
     unpacked.unpersist()
@@ -84,7 +83,7 @@ def read_mixed_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     wh = Warehouse(spark, "read_mixed_csv_rows")
-    files, _, parsed = _parsed(inputs, wh)
+    files, _, parsed = _parsed(inputs.tables.ledger_files, wh)
     stored = wh.save(parsed, "registros", sort_by=("source", "line_no"))
     files.unpersist()
     wh.save(mixed_csv.dropped_counts(stored), "descartes_por_arquivo")
@@ -129,24 +128,35 @@ def ledger_from_rows(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def consolidate_files(
+    wh: Warehouse, delivered: DataFrame, registry: DataFrame, registry_rows: int | None
+) -> DataFrame:
+    """Consolidate delivered files and archives into a stored table.
+
+    ``delivered`` has the binary-file layout (path, content, ...), e.g. the
+    delivered-files table or ``scan_delivered_files`` over a folder.
+    """
+    files, profiles, parsed = _parsed(delivered, wh)
+    ledger = ledger_from_rows(mixed_csv.rows(parsed), profiles)
+    consolidated = consolidate_lines(ledger, registry, registry_rows, name_column="_period_name")
+    stored = wh.save(
+        typed(consolidated, CONSOLIDATED), "consolidado", ("ano", "trimestre"), ("source_file", "line_no")
+    )
+    files.unpersist()
+    return stored.select(*CONSOLIDATED.fieldNames())
+
+
 def consolidate_expense_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate straight from delivered files and archives.
 
     Unpacks archives, profiles every text file, reads each in its own
     dialect, finds columns by header and applies the line consolidation
-    rules. Stores the profiles and the consolidated table partitioned by
-    (ano, trimestre); returns the stored table.
+    rules. Stores the profiles, the unreadable archives and the consolidated
+    table partitioned by (ano, trimestre); returns the stored table.
     """
     inputs = Inputs(spark, data_dir)
     wh = Warehouse(spark, "consolidate_expense_files")
-    files, profiles, parsed = _parsed(inputs, wh)
-    ledger = ledger_from_rows(mixed_csv.rows(parsed), profiles)
-    consolidated = consolidate_lines(
-        ledger, inputs.registry, inputs.registry_rows, name_column="_period_name"
-    )
-    stored = wh.save(typed(consolidated, CONSOLIDATED), "consolidado", ("ano", "trimestre"), ("source_file", "line_no"))
-    files.unpersist()
-    return stored.select(*CONSOLIDATED.fieldNames())
+    return consolidate_files(wh, inputs.tables.ledger_files, inputs.registry, inputs.registry_rows)
 
 
 def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
