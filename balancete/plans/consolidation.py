@@ -94,9 +94,12 @@ def export_summary(wh: Warehouse, summary: DataFrame) -> DataFrame:
     """Store the summary and write it as CSV with BOM (largest total first)
     plus a deflated zip of it."""
     stored = wh.save(typed(summary, SUMMARY), "despesas_agregadas")
+    # A global sort writes range-ordered part files: reading the parts in
+    # name order gives the largest totals first, without one task holding
+    # the whole summary.
     ordered = stored.orderBy(F.col("valor_total").desc(), "razao_social", "uf")
-    write_stage_csv(ordered.coalesce(1), wh.path("despesas_agregadas_csv"))
-    write_zipped_csv(ordered.coalesce(1), wh.path("despesas_agregadas_zip"), stem="despesas_agregadas").collect()
+    write_stage_csv(ordered, wh.path("despesas_agregadas_csv"))
+    write_zipped_csv(ordered, wh.path("despesas_agregadas_zip"), stem="despesas_agregadas").collect()
     return stored
 
 

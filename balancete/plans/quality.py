@@ -15,7 +15,6 @@ from balancete.plans.sql import (
     amount_ok_sql,
     cnpj_reason_sql,
     cnpj_valid_sql,
-    expense_sql,
     key_sql,
     quarter_sql,
     year_sql,

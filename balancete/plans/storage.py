@@ -17,14 +17,18 @@ class Warehouse:
 
     Tables are managed Parquet tables, so static partition overwrites
     replace exactly one partition and dynamic ones only the partitions
-    present in the written rows.
+    present in the written rows. By default each run gets its own database;
+    pass ``database`` to keep one named database across runs (tables are
+    then created if absent and overwritten).
     """
 
-    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, job: str, root: str | None = None, database: str | None = None
+    ):
         self.spark = spark
         ship_package(spark)
         self.root = root or run_dir(spark, job)
-        self.database = f"balancete_{job}_{uuid.uuid4().hex[:8]}"
+        self.database = database or f"balancete_{job}_{uuid.uuid4().hex[:8]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/warehouse'")
 
     def name(self, table: str) -> str:

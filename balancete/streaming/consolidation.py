@@ -13,8 +13,6 @@ a file that arrives years late is still consolidated.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,7 +151,3 @@ def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:
     """The stream's table with the consolidated columns only."""
     schema = T.StructType(CONSOLIDATED.fields + [T.StructField(BATCH, T.LongType())])
     return spark.read.schema(schema).parquet(table_path).select(*CONSOLIDATED.fieldNames())
-
-
-def landing_checkpoint(root: str, name: str) -> str:
-    return os.path.join(root, "_checkpoints", name)
