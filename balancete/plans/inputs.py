@@ -10,7 +10,7 @@ from balancete.operators.consolidate import consolidate_lines
 from balancete.operators.dimension import operator_dimension
 from balancete.operators.fact import accepted_lines, fact_with_dimension
 from balancete.plans.joins import row_bound
-from balancete.tables import Tables
+from balancete.tables import Tables, spread
 from balancete.workspace import ship_package
 
 
@@ -30,7 +30,7 @@ class Inputs:
 
     @property
     def ledger(self) -> DataFrame:
-        return self.tables.ledger_lines
+        return spread(self.tables.ledger_lines)
 
     @property
     def registry(self) -> DataFrame:
