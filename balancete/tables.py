@@ -27,20 +27,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet file split only at row-group boundaries may come back as one
-    partition; a round-robin repartition then lets the per-row parsing use
-    every core. Large inputs already have more splits than cores and are
-    returned unchanged, so no shuffle is added where it would cost.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 class Tables:
     """Lazy handles on the delivered tables of one data folder."""
 
