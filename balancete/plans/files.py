@@ -248,18 +248,22 @@ def export_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = resolve_identifiers(history_identifiers(requests), dim, inputs.registry_rows)
     history = exports.history_documents(operator_history(resolved, consolidated))
     stats = exports.statistics_document(dashboard_statistics(consolidated))
-    docs = lists.unionByName(history.select("tipo", "chave", "documento")).unionByName(stats)
-    stored = wh.save(docs, "respostas", partition_by=("tipo",))
+    pages_and_stats = wh.save(lists.unionByName(stats), "respostas", partition_by=("tipo",))
     for kind in ("operadoras", "estatisticas"):
-        stored.where(F.col("tipo") == kind).select("documento").write.mode("overwrite").text(
+        pages_and_stats.where(F.col("tipo") == kind).select("documento").write.mode("overwrite").text(
             wh.path(f"json/{kind}")
         )
-    # histories: one JSON line per expense line, ordered by identifier and period
+    # histories: stored once, then written as one JSON line per expense line,
+    # ordered by identifier and period (a range-partitioned sort, so a large
+    # operator spreads over several ordered files)
+    stored_history = wh.save(history, "despesas")
     (
-        history.repartitionByRange("chave", "ano", "trimestre", "source_file", "line_no")
-        .sortWithinPartitions("chave", "ano", "trimestre", "source_file", "line_no")
+        stored_history.orderBy("chave", "ano", "trimestre", "source_file", "line_no")
         .select("linha")
         .write.mode("overwrite")
         .text(wh.path("json/despesas"))
     )
+    stored = pages_and_stats.select("tipo", "chave", "documento").unionByName(
+        stored_history.select("tipo", "chave", "documento")
+    )
     return stored.select("tipo", "chave", "documento")
