@@ -109,6 +109,7 @@ def count_above_market_by_total(accepted: DataFrame, minimum: int = 2) -> DataFr
     market = q.groupBy("trimestre").agg(
         F.sum("q").alias("s"), F.count(F.lit(1)).alias("n")
     )
+    # one market row per quarter label (at most four): broadcast
     above = q.join(F.broadcast(market), "trimestre").where(
         F.col("q") * F.col("n") > F.col("s")
     )
@@ -123,6 +124,7 @@ def count_above_market_by_line(accepted: DataFrame, minimum: int = 2) -> DataFra
     market = accepted.groupBy("trimestre").agg(
         F.sum("valor_despesa").alias("s"), F.count(F.lit(1)).alias("n")
     )
+    # one market row per quarter label (at most four): broadcast
     high = accepted.join(F.broadcast(market), "trimestre").where(
         F.col("valor_despesa") * F.col("n") > F.col("s")
     )
@@ -161,16 +163,18 @@ def expense_totals_by_state(consolidated: DataFrame) -> DataFrame:
 
 def dashboard_statistics(consolidated: DataFrame, k: int = 5) -> DataFrame:
     """Grand total of all lines and the k states with the largest totals."""
+    # The grand total is a scalar subquery: computed once, attached to each
+    # of the k rows as a value.
     grand = consolidated.agg(
         F.coalesce(F.sum("valor_despesa"), F.lit(0)).cast("decimal(18,2)").alias("total_geral")
-    )
+    ).scalar()
     states = (
         consolidated.where(F.col("uf").isNotNull() & (F.col("uf") != "N/A"))
         .groupBy("uf")
         .agg(money(F.sum("valor_despesa")).alias("total"))
     )
     top = ranked(states, k, F.col("total").desc(), F.col("uf").asc())
-    return top.crossJoin(F.broadcast(grand)).select("posicao", "uf", "total", "total_geral")
+    return top.select("posicao", "uf", "total", grand.alias("total_geral"))
 
 
 def top_operators_per_state(fact_dim: DataFrame, k: int = 5) -> DataFrame:
@@ -206,6 +210,7 @@ def expense_share_by_modalidade(fact_dim: DataFrame) -> DataFrame:
     share = F.when(
         F.col("_year") != 0, F.col("_sum").cast("double") / F.col("_year").cast("double") * 100
     )
+    # one row per statement year (a fixed range): broadcast
     return per.join(F.broadcast(yearly), "ano").select(
         "ano", "modalidade", money("_sum").alias("total"), share.alias("participacao_pct")
     )

@@ -113,7 +113,7 @@ def ingest_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines read, kept, and kept lines failing checks."""
     inputs = Inputs(spark, data_dir)
     kept = inputs.consolidated(extra=("vl_saldo_final",))
-    return quality.ingest_quality_counts(inputs.ledger, kept, inputs.dimension())
+    return quality.ingest_quality_counts(inputs.ledger, kept, inputs.dimension(), inputs.registry_rows)
 
 
 INGEST_QUALITY_COUNTS_SQL = (
