@@ -1,7 +1,13 @@
 """Column expressions: parsing, tax-id checks, rendering."""
 
 from balancete.functions.cnpj import cnpj_failure, digits_only, is_valid_cnpj
-from balancete.functions.common import money, rounded_mean, rounded_pct_change
+from balancete.functions.common import (
+    exact_variance_parts,
+    money,
+    rounded_mean,
+    rounded_pct_change,
+    sample_stddev,
+)
 from balancete.functions.parsing import (
     amount_failure_kind,
     amount_is_number,
@@ -26,6 +32,7 @@ __all__ = [
     "cnpj_failure",
     "coerce_key",
     "digits_only",
+    "exact_variance_parts",
     "file_name",
     "format_brl",
     "is_expense_description",
@@ -45,6 +52,7 @@ __all__ = [
     "quarter_start_date",
     "rounded_mean",
     "rounded_pct_change",
+    "sample_stddev",
     "sql_literal",
     "year_from_name",
 ]

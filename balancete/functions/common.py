@@ -35,3 +35,27 @@ def rounded_pct_change(first, last) -> Column:
     b = money(last)
     ratio = F.try_divide((b - a) * F.lit(100).cast("decimal(3,0)"), a)
     return F.round(ratio, 2).cast("decimal(18,2)")
+
+
+def exact_variance_parts(value) -> dict:
+    """Aggregates for an exact sample variance: count, sum and sum of squares.
+
+    Sums of decimals are exact, so the variance numerator
+    n * sum(v^2) - sum(v)^2 is exact too; only the final division and
+    square root are floating point.
+    """
+    v = as_col(value)
+    return {
+        "_n": F.count(v),
+        "_s1": F.sum(v),
+        "_s2": F.sum(v * v),
+    }
+
+
+def sample_stddev(n="_n", s1="_s1", s2="_s2") -> Column:
+    """Sample standard deviation from exact parts; NULL for fewer than 2 values."""
+    n, s1, s2 = as_col(n), as_col(s1), as_col(s2)
+    numerator = n * s2 - s1 * s1
+    return F.when(
+        n > 1, F.sqrt(numerator.cast("double") / (n * (n - 1)).cast("double"))
+    )

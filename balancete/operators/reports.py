@@ -243,11 +243,16 @@ def market_concentration(accepted: DataFrame, k: int = 5) -> DataFrame:
     period = t.groupBy("ano", "trimestre").agg(
         F.count(F.lit(1)).alias("operadoras"), F.sum("t").alias("_total")
     )
-    shares = t.join(period, ["ano", "trimestre"]).withColumn(
-        "_share", F.col("t").cast("double") / F.col("_total").cast("double")
-    )
-    hhi = shares.groupBy("ano", "trimestre").agg(
-        (F.sum(F.col("_share") * F.col("_share")) * 10000).alias("hhi")
+    # HHI = sum(t^2) / total^2 * 10000, with the sum of squares exact
+    squares = t.groupBy("ano", "trimestre").agg(F.sum(F.col("t") * F.col("t")).alias("_t2"))
+    hhi = squares.join(period, ["ano", "trimestre"]).select(
+        "ano",
+        "trimestre",
+        (
+            F.col("_t2").cast("double")
+            / (F.col("_total").cast("double") * F.col("_total").cast("double"))
+            * 10000
+        ).alias("hhi"),
     )
     top = (
         ranked_per_group(t, ["ano", "trimestre"], k, F.col("t").desc(), F.col("registro_ans"))

@@ -130,7 +130,9 @@ SUMMARIZE_VALID_EXPENSES_SQL = (
     WHERE valor_despesa > 0 AND {cnpj_valid_sql('cnpj')} AND razao_social IS NOT NULL
 ), g AS (
     SELECT razao_social, uf, sum(valor_despesa) AS s, count(*) AS n,
-           stddev_samp(CAST(valor_despesa AS DOUBLE)) AS sd
+           CASE WHEN count(*) > 1 THEN sqrt(
+               CAST(count(*) * sum(valor_despesa * valor_despesa) - sum(valor_despesa) * sum(valor_despesa) AS DOUBLE)
+               / CAST(count(*) * (count(*) - 1) AS DOUBLE)) END AS sd
     FROM v GROUP BY razao_social, uf
 )
 SELECT razao_social, uf, CAST(s AS DECIMAL(18,2)) AS valor_total,

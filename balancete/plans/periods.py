@@ -98,13 +98,17 @@ EXPENSE_TREND_FORECAST_SQL = (
     CONSOLIDATED_CTE
     + TOTALS_CTE
     + """, s AS (
-    SELECT registro_ans, count(*) AS n, regr_slope(CAST(total AS DOUBLE), x) AS b,
-           regr_intercept(CAST(total AS DOUBLE), x) AS a, max(x) AS xl
+    SELECT registro_ans, count(*) AS n, sum(CAST(x AS BIGINT)) AS sx, sum(total) AS sy,
+           sum(CAST(x AS BIGINT) * total) AS sxy, sum(CAST(x AS BIGINT) * CAST(x AS BIGINT)) AS sxx,
+           max(x) AS xl
     FROM t GROUP BY registro_ans HAVING count(*) >= 4
+), b AS (
+    SELECT *, CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) AS b FROM s
 )
-SELECT registro_ans, CAST(n AS BIGINT) AS periodos, b AS inclinacao, a + b * (xl + 1) AS previsao,
+SELECT registro_ans, CAST(n AS BIGINT) AS periodos, b AS inclinacao,
+       (CAST(sy AS DOUBLE) - b * CAST(sx AS DOUBLE)) / CAST(n AS DOUBLE) + b * CAST(xl + 1 AS DOUBLE) AS previsao,
        CAST((xl + 1) // 4 AS INTEGER) AS proximo_ano, CAST((xl + 1) % 4 + 1 AS VARCHAR) || 'T' AS proximo_trimestre
-FROM s
+FROM b
 """
 )
 
@@ -117,13 +121,15 @@ def expense_outlier_lines(spark: SparkSession, data_dir: str, limite: float = 3.
 EXPENSE_OUTLIER_LINES_SQL = (
     CONSOLIDATED_CTE
     + """, s AS (
-    SELECT registro_ans, avg(CAST(valor_despesa AS DOUBLE)) AS m,
-           stddev_samp(CAST(valor_despesa AS DOUBLE)) AS sd
+    SELECT registro_ans, count(*) AS n, sum(valor_despesa) AS s1,
+           sum(valor_despesa * valor_despesa) AS s2
     FROM consolidated WHERE registro_ans IS NOT NULL GROUP BY registro_ans
 ), z AS (
     SELECT c.source_file, c.line_no, c.registro_ans, c.valor_despesa,
-           (CAST(c.valor_despesa AS DOUBLE) - s.m) / s.sd AS z
-    FROM consolidated c JOIN s USING (registro_ans) WHERE s.sd > 0
+           CAST(s.n * c.valor_despesa - s.s1 AS DOUBLE) / CAST(s.n AS DOUBLE)
+           / sqrt(CAST(s.n * s.s2 - s.s1 * s.s1 AS DOUBLE) / CAST(s.n * (s.n - 1) AS DOUBLE)) AS z
+    FROM consolidated c JOIN s USING (registro_ans)
+    WHERE s.n * s.s2 - s.s1 * s.s1 > 0
 )
 SELECT * FROM z WHERE z > 3
 """

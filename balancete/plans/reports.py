@@ -272,7 +272,7 @@ MARKET_CONCENTRATION_PER_QUARTER_SQL = (
 ), p AS (SELECT ano, trimestre, count(*) AS n, sum(t) AS total FROM t GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY ano, trimestre ORDER BY t DESC, registro_ans) AS rk FROM t)
 SELECT p.ano, p.trimestre, CAST(p.n AS BIGINT) AS operadoras, CAST(p.total AS DECIMAL(18,2)) AS total,
-       sum(power(CAST(r.t AS DOUBLE) / CAST(p.total AS DOUBLE), 2)) * 10000 AS hhi,
+       CAST(sum(r.t * r.t) AS DOUBLE) / (CAST(p.total AS DOUBLE) * CAST(p.total AS DOUBLE)) * 10000 AS hhi,
        CAST(sum(CASE WHEN rk <= 5 THEN r.t ELSE 0 END) AS DOUBLE) / CAST(p.total AS DOUBLE) * 100 AS top5_pct
 FROM p JOIN r USING (ano, trimestre) GROUP BY p.ano, p.trimestre, p.n, p.total
 """
