@@ -1,6 +1,6 @@
-"""Reference SQL shared by the jobs' own tests.
+"""SQL statements of the jobs' results, shared by their tests.
 
-Each job's reference SQL states what the job returns in plain SQL over the
+Each job's result SQL states what the job returns in plain SQL over the
 delivered tables (registered as views under their table names), for a
 DuckDB comparison in the tests. The common table expressions below state
 the consolidation rules once; job modules append their final SELECT.

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference SQL run in DuckDB."""
+"""Order-insensitive comparison of a Spark result with result SQL run in DuckDB."""
 
 from __future__ import annotations
 

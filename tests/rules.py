@@ -1,5 +1,5 @@
 """Plain-Python statements of the consolidation rules, used as brute-force
-references for jobs whose result SQL cannot state (files, archives)."""
+checks of jobs whose result SQL cannot state (files, archives)."""
 
 from __future__ import annotations
 

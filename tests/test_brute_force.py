@@ -17,7 +17,7 @@ import duckdb
 import pytest
 
 from balancete.plans import consolidation, files, groups, lookup, periods, quality
-from tests import reference_rules as R
+from tests import rules as R
 from tests.compare import duck
 
 

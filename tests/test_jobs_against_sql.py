@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns.
+"""Every job with result SQL returns exactly what the SQL returns.
 
 Runs on the sf0.01 tables and on the small table copy with nulls, repeated
 rows and repeated keys; the SQL runs in DuckDB over the same files.

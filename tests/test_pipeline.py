@@ -26,10 +26,10 @@ def test_refresh_stops_at_first_failing_stage(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(consolidation, "summarize_valid", broken)
     created = []
-    original = Warehouse.__init__
+    base_init = Warehouse.__init__
 
     def remember(self, *args, **kwargs):
-        original(self, *args, **kwargs)
+        base_init(self, *args, **kwargs)
         created.append(self)
 
     monkeypatch.setattr(Warehouse, "__init__", remember)
