@@ -35,38 +35,71 @@ def invalid_list_requests(requests: DataFrame) -> DataFrame:
     return r.withColumn("motivo", reason).where(F.col("motivo").isNotNull())
 
 
+GRAM = 3
+
+
+def _grams(text, n: int):
+    """All substrings of length ``n`` of ``text`` (empty when shorter)."""
+    starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+    return F.when(
+        F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+    ).otherwise(F.array().cast("array<string>"))
+
+
 def search_matches(searches: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
     """Operators matching each distinct search text, numbered in registry order.
 
     Matching is a literal, case-folded substring test over the legal name,
     the tax id and the key in plain digits; an empty or NULL search matches
-    every operator. Distinct texts are matched against the size-bounded
-    dimension (broadcast), so repeated searches cost nothing extra, and
-    each numbering window holds at most one dimension's worth of rows.
+    every operator. No text is compared with every operator: each
+    operator's searchable fields are indexed by all their substrings of
+    zero to three characters, a text probes the index with its first three
+    characters (or all of it when shorter), and only those candidates are
+    tested. Each numbering window holds one text's matches, at most one
+    dimension's worth of rows.
     """
-    s = F.col("_s")
-    d = bounded_broadcast(
-        dim.select(
-            "registro_ans",
-            "cnpj",
-            "razao_social",
-            "modalidade",
-            "uf",
-            "row_no",
-            F.lower("razao_social").alias("_name"),
-            F.col("registro_ans").cast("string").alias("_key"),
-        ),
-        dim_rows,
+    fields = dim.select(
+        "registro_ans",
+        "row_no",
+        F.lower("razao_social").alias("_name"),
+        F.col("cnpj").alias("_cnpj"),
+        F.col("registro_ans").cast("string").alias("_key"),
+    )
+    # the empty gram indexes every operator, for the empty search
+    grams = F.array_distinct(
+        F.flatten(
+            F.array(
+                F.array(F.lit("")),
+                *[
+                    _grams(F.coalesce(F.col(c), F.lit("")), n)
+                    for c in ("_name", "_cnpj", "_key")
+                    for n in range(1, GRAM + 1)
+                ],
+            )
+        )
     )
+    index = fields.select("registro_ans", "row_no", F.explode(grams).alias("_gram"))
     texts = searches.select(F.coalesce(F.col("search"), F.lit("")).alias("_search")).distinct()
     texts = texts.withColumn("_s", F.lower("_search"))
-    cond = (
-        (s == "")
-        | F.coalesce(F.col("_name").contains(s), F.lit(False))
-        | F.coalesce(F.col("cnpj").contains(s), F.lit(False))
+    probe = F.when(F.length("_s") <= GRAM, F.col("_s")).otherwise(F.substring("_s", 1, GRAM))
+    candidates = (
+        texts.withColumn("_gram", probe)
+        .join(index, "_gram")
+        .select("_search", "_s", "registro_ans", "row_no")
+        .distinct()
+    )
+    checked = candidates.join(bounded_broadcast(fields, dim_rows), ["registro_ans", "row_no"])
+    s = F.col("_s")
+    hit = (
+        F.coalesce(F.col("_name").contains(s), F.lit(False))
+        | F.coalesce(F.col("_cnpj").contains(s), F.lit(False))
         | F.coalesce(F.col("_key").contains(s), F.lit(False))
     )
-    matched = texts.join(d, cond, "inner")
+    literal = checked.where(hit).select("_search", "registro_ans", "row_no")
+    matched = literal.join(
+        bounded_broadcast(dim.select("registro_ans", "cnpj", "razao_social", "modalidade", "uf"), dim_rows),
+        "registro_ans",
+    )
     w = Window.partitionBy("_search").orderBy("row_no")
     totals = Window.partitionBy("_search")
     return matched.select(
