@@ -15,16 +15,16 @@ def operator_dimension(registry: DataFrame, with_row_no: bool = False) -> DataFr
 
     Lines whose key does not coerce are left out; later lines re-listing a
     key and whole repeated lines are ignored. Fields are copied as is.
-    ``min_by`` aggregates partially before the shuffle, so a key listed
-    many times costs one row per map task.
+    The first line per key is found with a hash aggregation (minimum row_no
+    per key, partial before the shuffle) and joined back on (key, row_no);
+    row_no is unique, so each key keeps exactly one line.
     """
     keyed = registry.select(
         coerce_key("registro_ans").alias("registro_ans"), "row_no", *DIMENSION_FIELDS
     ).where(F.col("registro_ans").isNotNull())
-    first = keyed.groupBy("registro_ans").agg(
-        F.min_by(F.struct("row_no", *DIMENSION_FIELDS), F.col("row_no")).alias("first")
-    )
-    cols = ["registro_ans"] + [F.col(f"first.{c}").alias(c) for c in DIMENSION_FIELDS]
+    first = keyed.groupBy("registro_ans").agg(F.min("row_no").alias("row_no"))
+    dim = keyed.join(first, ["registro_ans", "row_no"], "left_semi")
+    cols = ["registro_ans", *DIMENSION_FIELDS]
     if with_row_no:
-        cols.append(F.col("first.row_no").alias("row_no"))
-    return first.select(*cols)
+        cols.append("row_no")
+    return dim.select(*cols)

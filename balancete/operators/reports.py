@@ -179,12 +179,11 @@ def dashboard_statistics(consolidated: DataFrame, k: int = 5) -> DataFrame:
 
 def top_operators_per_state(fact_dim: DataFrame, k: int = 5) -> DataFrame:
     """The k operators with the largest total in each dimension state."""
+    # the name depends on the key alone, so grouping by it too keeps the
+    # aggregation hash-based
     totals = fact_dim.groupBy(
-        F.col("dim_uf").alias("uf"), "registro_ans"
-    ).agg(
-        F.sum("valor_despesa").alias("_sum"),
-        F.first("dim_razao_social").alias("razao_social"),
-    )
+        F.col("dim_uf").alias("uf"), "registro_ans", F.col("dim_razao_social").alias("razao_social")
+    ).agg(F.sum("valor_despesa").alias("_sum"))
     top = ranked_per_group(
         totals, ["uf"], k, F.col("_sum").desc(), F.col("registro_ans").asc()
     )
