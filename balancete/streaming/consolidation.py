@@ -28,12 +28,28 @@ BATCH = "lote"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table folder has been written yet."""
+    """Whether a table folder has been written yet.
+
+    Asked of the file system through Arrow (local, HDFS, object stores);
+    for a scheme Arrow cannot open, by trying to read the folder's schema.
+    """
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    from balancete.workspace import local_path
+
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        if "://" in path and not path.startswith("file:"):
+            filesystem, inner = pafs.FileSystem.from_uri(path)
+        else:
+            filesystem, inner = pafs.LocalFileSystem(), local_path(path)
+        return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
 
 
 class ConsolidationSink:
