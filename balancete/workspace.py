@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,6 +39,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/balancete/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage with one computation of ``df``; a lost executor cannot
+    take the rows with it, and later joins know the table's size.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def arrow_filesystem(path: str):
+    """Arrow file system and inner path for a local path or a URI."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), local_path(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access."""
     if path.startswith("file:"):
