@@ -42,20 +42,25 @@ def exact_variance_parts(value) -> dict:
 
     Sums of decimals are exact, so the variance numerator
     n * sum(v^2) - sum(v)^2 is exact too; only the final division and
-    square root are floating point.
+    square root are floating point. Where amounts are so large that a decimal
+    cannot hold the squares, ``_s2`` is NULL and ``_d2``, their floating-point
+    sum, takes its place.
     """
     v = as_col(value)
     return {
         "_n": F.count(v),
         "_s1": F.sum(v),
-        "_s2": F.sum(v * v),
+        "_s2": F.try_sum(v * v),
+        "_d2": F.sum(v.cast("double") * v.cast("double")),
     }
 
 
-def sample_stddev(n="_n", s1="_s1", s2="_s2") -> Column:
+def sample_stddev(n="_n", s1="_s1", s2="_s2", d2="_d2") -> Column:
     """Sample standard deviation from exact parts; NULL for fewer than 2 values."""
-    n, s1, s2 = as_col(n), as_col(s1), as_col(s2)
-    numerator = n * s2 - s1 * s1
+    n, s1, s2, d2 = as_col(n), as_col(s1), as_col(s2), as_col(d2)
+    exact = F.try_subtract(F.try_multiply(n, s2), F.try_multiply(s1, s1)).cast("double")
+    rough = n * d2 - s1.cast("double") * s1.cast("double")
+    numerator = F.coalesce(exact, F.greatest(rough, F.lit(0.0)))
     return F.when(
-        n > 1, F.sqrt(numerator.cast("double") / (n * (n - 1)).cast("double"))
+        n > 1, F.sqrt(numerator / (n * (n - 1)).cast("double"))
     )

@@ -58,10 +58,11 @@ def amount_failure_kind(col) -> Column:
     """
     raw = as_col(col)
     trimmed = F.trim(raw)
+    blank = raw.rlike(r"^(?U)\s*$")
     return (
         F.when(raw.isNull(), F.lit("nulo"))
         .when(amount_is_number(raw), F.lit(None).cast("string"))
-        .when(trimmed == "", F.lit("vazio"))
+        .when(blank, F.lit("vazio"))
         .when(trimmed.rlike(THOUSANDS_PATTERN), F.lit("milhar"))
         .otherwise(F.lit("texto"))
     )

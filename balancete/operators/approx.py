@@ -3,7 +3,6 @@ hitters, and a reproducible per-period sample."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,44 +34,10 @@ def approx_quantiles(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Reduce a counter to at most ``capacity`` entries (Misra-Gries merge).
-
-    Subtracting the (capacity+1)-th largest count from all and dropping the
-    non-positive ones keeps every count an underestimate by at most
-    (items seen) / (capacity + 1).
-    """
-    if len(counts) <= capacity:
-        return counts
-    values = sorted(counts.values(), reverse=True)
-    cut = values[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def heavy_hitters(texts: DataFrame, column: str, k: int = 20, capacity: int = 4000) -> DataFrame:
-    """Estimated top-k frequent values in one bounded-memory pass.
-
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters
-    over its rows; summaries are summed per value across tasks (a small
-    shuffle) and the k largest estimates are returned. Each estimate is
-    below the exact count by at most n / (capacity + 1).
-    """
-
-    def summarize(batches):
-        counts: dict = {}
-        seen = 0
-        for pdf in batches:
-            vc = pdf[column].value_counts()
-            seen += int(vc.sum())
-            for key, v in vc.items():
-                counts[key] = counts.get(key, 0) + int(v)
-            counts = _misra_gries(counts, capacity)
-        if counts:
-            yield pd.DataFrame({"value": list(counts.keys()), "estimate": list(counts.values())})
-
-    partial = texts.select(column).mapInPandas(summarize, "value string, estimate long")
-    merged = partial.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("value")).limit(k)
+def heavy_hitters(texts: DataFrame, column: str, k: int = 20, capacity: int = 10_000) -> DataFrame:
+    """Estimated top-k frequent values in one pass with at most ``capacity`` counters a task."""
+    top = F.expr(f"approx_top_k(`{column}`, {k}, {capacity})")
+    return texts.agg(top.alias("top")).select(F.inline("top")).toDF("value", "estimate")
 
 
 def sample_per_period(consolidated: DataFrame, k: int = 100, seed: int = 7) -> DataFrame:

@@ -99,8 +99,15 @@ def consolidate_lines(
     registry_rows: int | None = None,
     extra: tuple[str, ...] = (),
     name_column: str | None = None,
+    registro_ans: int | None = None,
 ) -> DataFrame:
-    """Raw statement lines -> consolidated expense lines (lazy)."""
+    """Raw statement lines -> consolidated expense lines (lazy).
+
+    With ``registro_ans`` only that operator's lines are read further than the
+    filter, so the de-duplication shuffles no others.
+    """
+    if registro_ans is not None:
+        ledger = ledger.where(coerce_key(F.coalesce("reg_ans", "cd_op")) == registro_ans)
     enriched = enrich(expense_lines(ledger, extra, name_column), registry, registry_rows)
     return enriched.select(*CONSOLIDATED_COLUMNS, *extra)
 

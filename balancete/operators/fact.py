@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions import quarter_start_date
 from balancete.plans.joins import bounded_broadcast
+from balancete.workspace import stored
 
 FACT_COLUMNS = (
     "id",
@@ -39,13 +40,14 @@ def orphan_lines(consolidated: DataFrame, dim: DataFrame, dim_rows: int | None)
 def with_row_ids(df: DataFrame, column: str = "id") -> DataFrame:
     """Number rows 1..n without a single-partition window.
 
-    Each partition's rows are counted once; a running sum over the (few)
-    partition counts gives each partition's offset, which is broadcast back.
-    ``df`` must evaluate deterministically (e.g. read from stored files),
-    since it is evaluated twice.
+    The rows are stored with their partition and place first, so that the
+    count and the numbering see the same ones however ``df`` is computed. A
+    running sum over the partition counts gives each partition's offset.
     """
     mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("_mid", mid).withColumn("_part", F.shiftright("_mid", _INDEX_BITS))
+    tagged = stored(df.withColumn("_mid", mid), "numbered-rows").withColumn(
+        "_part", F.shiftright("_mid", _INDEX_BITS)
+    )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -53,7 +55,7 @@ def with_row_ids(df: DataFrame, column: str = "id") -> DataFrame:
         .alias("_offset"),
     ).fillna({"_offset": 0})
     index = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+    numbered = tagged.join(offsets, "_part").withColumn(
         column, F.col("_offset") + index + F.lit(1)
     )
     return numbered.drop("_mid", "_part", "_offset")

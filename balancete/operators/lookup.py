@@ -11,7 +11,6 @@ from balancete.plans.joins import bounded_broadcast
 
 LIST_ROUTE = "/api/operadoras"
 HISTORY_ROUTE = "/api/operadoras/{identificador}/despesas"
-STATS_ROUTE = "/api/estatisticas"
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 
@@ -123,7 +122,7 @@ def search_operators_paged(requests: DataFrame, dim_with_row_no: DataFrame, dim_
     # Each request expands to exactly the positions of its page that exist,
     # then picks those rows by an equi-join on (search, position): the work
     # is proportional to the answer, never to requests x matches.
-    lo = (F.col("page") - 1) * F.col("page_limit") + 1
+    lo = (F.col("page").cast("bigint") - 1) * F.col("page_limit") + 1
     hi = F.least(F.col("page").cast("bigint") * F.col("page_limit"), F.col("total"))
     wanted = (
         reqs.join(totals, "_search")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.consolidate import consolidate_lines, lines_read_and_kept
-from balancete.operators.fact import FACT_COLUMNS, fact_rows, orphan_lines, with_row_ids
+from balancete.operators.fact import FACT_COLUMNS, fact_rows, with_row_ids
 from balancete.operators.quality import flag_quality, summarize_flagged, summarize_valid
 from balancete.plans.inputs import Inputs
 from balancete.plans.joins import bounded_broadcast
@@ -64,14 +64,12 @@ BUILD_OPERATOR_DIMENSION_SQL = (
 
 
 def load_fact(wh: Warehouse, consolidated: DataFrame, dim: DataFrame, dim_rows: int) -> DataFrame:
-    """Store accepted lines as the fact (with ids) and orphans apart."""
+    """Store accepted lines as the fact (with ids), and all others, with an
+    unknown key or none, as orphans."""
     keys = bounded_broadcast(dim.select("registro_ans"), dim_rows)
     accepted = consolidated.join(keys, "registro_ans", "left_semi")
     fact = with_row_ids(fact_rows(accepted)).select(*FACT_COLUMNS)
-    wh.save(orphan_lines(consolidated, dim, dim_rows), "orfas", sort_by=IDENTITY)
-    wh.save(
-        consolidated.where(F.col("registro_ans").isNull()), "sem_chave", sort_by=IDENTITY
-    )
+    wh.save(consolidated.join(keys, "registro_ans", "left_anti"), "orfas", sort_by=IDENTITY)
     return wh.save(fact, "demonstracoes_contabeis", PERIOD_PARTITIONS, IDENTITY)
 
 
@@ -79,9 +77,7 @@ def load_expense_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the expense fact with row ids and period start dates.
 
     Accepted lines are those whose key is in the dimension; orphan lines
-    (unknown key) and lines without a key are stored in their own tables.
-    The consolidated lines are stored first, so the row numbering reads a
-    stable input.
+    (an unknown key or none) are stored in a table of their own.
     """
     inputs = Inputs(spark, data_dir)
     wh = Warehouse(spark, "load_expense_fact")
@@ -188,7 +184,7 @@ def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             rows = run()
         except Exception as exc:
-            _store_status(wh, done, (stage, "failed", str(exc)[:2000]))
+            _store_status(wh, done, (stage, "failed", str(exc)))
             raise StageFailed(f"stage {stage} failed; later stages did not run") from exc
         done.append((stage, rows))
     _store_status(wh, done, None)

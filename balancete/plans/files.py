@@ -195,21 +195,19 @@ WRITE_ZIPPED_CSV_SQL = SUMMARIZE_VALID_EXPENSES_SQL
 def export_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL inserts for the dimension and the consolidated lines.
 
-    Operator statements are written before line statements, as text files.
+    The statements are stored as rows, so that a line break in a name stays in
+    its statement, and written as text, operators before lines.
     """
     inputs = Inputs(spark, data_dir)
     wh = Warehouse(spark, "export_insert_statements")
     ops = exports.operator_inserts(typed(inputs.dimension(), DIMENSION))
     lines = exports.line_inserts(inputs.consolidated())
-    ops.select("statement").write.mode("overwrite").text(wh.path("inserts/01_operadoras"))
-    lines.select("statement").write.mode("overwrite").text(wh.path("inserts/02_demonstracoes_contabeis"))
-    return spark.read.text(wh.path("inserts/01_operadoras")).select(
-        F.lit("operadoras").alias("tabela"), F.col("value").alias("statement")
-    ).unionByName(
-        spark.read.text(wh.path("inserts/02_demonstracoes_contabeis")).select(
-            F.lit("demonstracoes_contabeis").alias("tabela"), F.col("value").alias("statement")
-        )
-    )
+    both = None
+    for place, (table, rows) in enumerate({"operadoras": ops, "demonstracoes_contabeis": lines}.items(), start=1):
+        kept = wh.save(rows.select(F.lit(table).alias("tabela"), "statement"), f"inserts_{table}")
+        kept.select("statement").write.mode("overwrite").text(wh.path(f"inserts/{place:02d}_{table}"))
+        both = kept if both is None else both.unionByName(kept)
+    return both
 
 
 EXPORT_INSERT_STATEMENTS_SQL = (

@@ -40,8 +40,10 @@ class Inputs:
     def registry_rows(self) -> int:
         return row_bound(self.registry)
 
-    def consolidated(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        return consolidate_lines(self.ledger, self.registry, self.registry_rows, extra)
+    def consolidated(self, extra: tuple[str, ...] = (), registro_ans: int | None = None) -> DataFrame:
+        return consolidate_lines(
+            self.ledger, self.registry, self.registry_rows, extra, registro_ans=registro_ans
+        )
 
     def dimension(self, with_row_no: bool = False) -> DataFrame:
         return operator_dimension(self.registry, with_row_no)

@@ -134,16 +134,13 @@ def expenses_for_operator_year(
 ) -> DataFrame:
     """Consolidated lines of one operator and/or one year.
 
-    The year comes from the file name, so the selection is applied to the
-    delivered lines before the de-duplication shuffle; the key test follows
-    the key coercion.
+    Both selections are applied to the delivered lines, before the
+    de-duplication shuffle.
     """
     inputs = Inputs(spark, data_dir)
-    lines = inputs.consolidated()
+    lines = inputs.consolidated(registro_ans=registro_ans)
     if ano is not None:
         lines = lines.where(F.col("ano") == ano)
-    if registro_ans is not None:
-        lines = lines.where(F.col("registro_ans") == registro_ans)
     return lines
 
 

@@ -27,7 +27,7 @@ def _unpack(batches):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     members = [(info.filename, zf.read(info)) for info in zf.infolist()]
             except Exception as exc:  # any damage: skip the archive, keep the reason
-                rows.append((path, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                rows.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
                 continue
             rows.extend((path, name, len(data), data, None) for name, data in members)
         if rows:

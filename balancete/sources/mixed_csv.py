@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,13 +23,24 @@ CHUNK = 50_000
 _CODECS = {"UTF-8": "utf-8", "UTF-8-BOM": "utf-8-sig", "ISO-8859-1": "latin-1"}
 
 
+# Stands for a carriage return inside a field, which the csv module would end a record at.
+_RETURN = "\ue00d"
+
+
 def _records(text: str, sep: str):
-    """CSV records: LF or CRLF ends a record outside quotes; '""' is '"'."""
+    """CSV records: LF or CRLF ends a record outside quotes; '""' is '"'.
+
+    Fields may have any length, so an unclosed quote makes one long field, not
+    an error.
+    """
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    lone = _RETURN not in text and re.search("\r(?!\n)", text) is not None
+    if lone:
+        text = re.sub("\r(?!\n)", _RETURN, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
     for rec in reader:
-        if not rec:
-            continue
-        yield rec
+        if rec:
+            yield [field.replace(_RETURN, "\r") for field in rec] if lone else rec
 
 
 def _parse(batches):

@@ -78,7 +78,7 @@ def start_hourly_request_counts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = f"{counts_path}/lote={batch_id}"
-        batch.coalesce(1).write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
 
     return (
         hourly_request_counts(requests)

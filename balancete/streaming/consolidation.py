@@ -25,6 +25,8 @@ from balancete.schemas import CONSOLIDATED, LEDGER_LINES
 IDENTITY = ["source_file", "line_no"]
 PERIOD = ["ano", "trimestre"]
 BATCH = "lote"
+# Also a table without rows has it: the first batches may hold no expense line.
+TABLE_SCHEMA = T.StructType(CONSOLIDATED.fields + [T.StructField(BATCH, T.LongType())])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -71,7 +73,7 @@ class ConsolidationSink:
     def stored(self, spark: SparkSession) -> DataFrame | None:
         if not _exists(spark, self.table_path):
             return None
-        return spark.read.parquet(self.table_path)
+        return spark.read.schema(TABLE_SCHEMA).parquet(self.table_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -124,7 +126,7 @@ class ConsolidationSink:
                 (F.coalesce("linhas", F.lit(0)) + F.coalesce("_dl", F.lit(0))).alias("linhas"),
             )
         target = f"{self.totals_path}/{BATCH}={batch_id}"
-        merged.coalesce(1).write.mode("overwrite").parquet(target)
+        merged.write.mode("overwrite").parquet(target)
 
 
 def latest_totals(spark: SparkSession, totals_path: str, before: int | None = None) -> DataFrame | None:
@@ -165,5 +167,4 @@ def start_consolidation(
 
 def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:
     """The stream's table with the consolidated columns only."""
-    schema = T.StructType(CONSOLIDATED.fields + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(schema).parquet(table_path).select(*CONSOLIDATED.fieldNames())
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*CONSOLIDATED.fieldNames())
