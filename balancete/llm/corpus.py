@@ -84,7 +84,7 @@ class WordHashes(dict):
     """64-bit hashes of words; those seen before are looked up."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         value = self[word] = xxh64_intdigest(word)
         return value

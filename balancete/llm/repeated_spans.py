@@ -37,9 +37,11 @@ class Block:
         rows = rows.sort_by("doc_id")
         self.rows, self.doc_ids = rows, rows["doc_id"].to_numpy()
         self.texts = [text or b"" for text in rows["text"].to_pylist()]
-        words = [text.split() for text in self.texts]
-        self.sizes = [len(w) for w in words]
-        hashes = [window_hashes(w, window_words) for w in words]
+        self.sizes, hashes = [], []
+        for text in self.texts:
+            words = text.split()
+            self.sizes.append(len(words))
+            hashes.append(window_hashes(words, window_words))
         self.bounds = np.cumsum([0] + [len(h) for h in hashes])
         #: The first document of each id; rows that share an id are one document here.
         self.own = np.searchsorted(self.doc_ids, self.doc_ids)
@@ -158,7 +160,8 @@ def without_repeats(docs: DataFrame, window_words: int = 13, block_bytes: int =
     placed = in_blocks(named, blocks, others).repartition("block")
     kinds = dict(placed.dtypes)
     answers = (
-        placed.drop("others").groupBy("block")
+        # all columns, so that this and the parse below read one shuffle of the texts
+        placed.groupBy("block")
         .applyInArrow(
             lambda rows: index_block(rows, starts, window_words),
             "range int, block int, first_window binary, steps binary, first binary, doc_ids binary",
