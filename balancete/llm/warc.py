@@ -37,7 +37,7 @@ def record(record_id: str, uri: str | None, payload: bytes, refers_to: str | Non
         "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": date,
         # a header ends at a line break, so those of the address are escaped
-        "WARC-Target-URI": None if uri is None else re.sub(r"[\r\n%]", lambda m: f"%{ord(m[0]):02X}", uri),
+        "WARC-Target-URI": None if uri is None else re.sub(r"[\r\n]", lambda m: f"%{ord(m[0]):02X}", uri),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "WARC-Refers-To": refers_to and f"<{refers_to}>",
         "WARC-Profile": refers_to and IDENTICAL,
@@ -60,7 +60,7 @@ def parse(data: bytes) -> tuple:
     revisit = fields["WARC-Type"] == "revisit"
     return (
         fields["WARC-Record-ID"].strip("<>"),
-        uri and re.sub(r"%(0A|0D|25)", lambda m: chr(int(m[1], 16)), uri),
+        uri,
         fields["WARC-Type"],
         refers and refers.strip("<>"),
         fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") if revisit else digest(payload),
