@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("consolidation", "reports", "quality", "lookup", "periods", "groups", "files")
+PLAN_MODULES = ("consolidation", "reports", "quality", "lookup", "periods", "groups", "files", "accounts", "responses")
 
 
 def find_job(name: str):

@@ -24,7 +24,7 @@ from balancete.functions.parsing import (
     quarter_start_date,
     year_from_name,
 )
-from balancete.functions.text import format_brl, nfc, nfkc, normalized_name, period_label, sql_literal
+from balancete.functions.text import folded, format_brl, nfc, nfkc, normalized_name, period_label, sql_literal
 
 __all__ = [
     "amount_failure_kind",
@@ -34,6 +34,7 @@ __all__ = [
     "digits_only",
     "exact_variance_parts",
     "file_name",
+    "folded",
     "format_brl",
     "is_expense_description",
     "is_valid_cnpj",

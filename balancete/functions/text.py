@@ -51,6 +51,17 @@ def nfkc(s: pd.Series) -> pd.Series:
     return _normalize_series(s, "NFKC")
 
 
+@F.pandas_udf(T.StringType())
+def folded(s: pd.Series) -> pd.Series:
+    """Lower-case text without accents and with single spaces, for tolerant searches."""
+
+    def fold(value: str) -> str:
+        letters = (c for c in unicodedata.normalize("NFKD", value) if unicodedata.category(c) != "Mn")
+        return " ".join("".join(letters).lower().split())
+
+    return s.map(lambda v: None if v is None else fold(v))
+
+
 def normalized_name(col) -> Column:
     """Legal-name key: NFC, trimmed, white-space runs (no-break space
     included) made one space, upper-cased."""

@@ -37,7 +37,7 @@ def invalid_list_requests(requests: DataFrame) -> DataFrame:
 GRAM = 3
 
 
-def _grams(text, n: int):
+def text_grams(text, n: int):
     """All substrings of length ``n`` of ``text`` (empty when shorter)."""
     starts = F.sequence(F.lit(1), F.length(text) - n + 1)
     return F.when(
@@ -70,7 +70,7 @@ def search_matches(searches: DataFrame, dim: DataFrame, dim_rows: int | None) ->
             F.array(
                 F.array(F.lit("")),
                 *[
-                    _grams(F.coalesce(F.col(c), F.lit("")), n)
+                    text_grams(F.coalesce(F.col(c), F.lit("")), n)
                     for c in ("_name", "_cnpj", "_key")
                     for n in range(1, GRAM + 1)
                 ],
@@ -115,9 +115,18 @@ def search_matches(searches: DataFrame, dim: DataFrame, dim_rows: int | None) ->
 
 def search_operators_paged(requests: DataFrame, dim_with_row_no: DataFrame, dim_rows: int | None) -> DataFrame:
     """One page of matching operators for every valid list request."""
+    reqs = valid_list_requests(requests)
+    return page_rows(reqs, search_matches(reqs, dim_with_row_no, dim_rows))
+
+
+def valid_list_requests(requests: DataFrame) -> DataFrame:
+    """List requests with a page and page size from 1 on; ``_search`` is '' for no text."""
     reqs = list_requests(requests).where((F.col("page") >= 1) & (F.col("page_limit") >= 1))
-    reqs = reqs.withColumn("_search", F.coalesce(F.col("search"), F.lit("")))
-    matches = search_matches(reqs, dim_with_row_no, dim_rows)
+    return reqs.withColumn("_search", F.coalesce(F.col("search"), F.lit("")))
+
+
+def page_rows(reqs: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of ``matches`` (see :func:`search_matches`) on each request's page."""
     totals = matches.groupBy("_search").agg(F.max("total").alias("total"))
     # Each request expands to exactly the positions of its page that exist,
     # then picks those rows by an equi-join on (search, position): the work

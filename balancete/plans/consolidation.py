@@ -139,6 +139,31 @@ FROM g
 )
 
 
+def operator_summary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of valid lines per legal name, state and period."""
+    return summarize_flagged(flag_quality(Inputs(spark, data_dir).consolidated()), *PERIOD_PARTITIONS)
+
+
+OPERATOR_SUMMARY_BY_PERIOD_SQL = (
+    CONSOLIDATED_CTE
+    + f""", v AS (
+    SELECT * FROM consolidated
+    WHERE valor_despesa > 0 AND {cnpj_valid_sql('cnpj')} AND razao_social IS NOT NULL
+), g AS (
+    SELECT razao_social, uf, ano, trimestre, sum(valor_despesa) AS s, count(*) AS n,
+           CASE WHEN count(*) > 1 THEN sqrt(
+               CAST(count(*) * sum(valor_despesa * valor_despesa) - sum(valor_despesa) * sum(valor_despesa) AS DOUBLE)
+               / CAST(count(*) * (count(*) - 1) AS DOUBLE)) END AS sd
+    FROM v GROUP BY razao_social, uf, ano, trimestre
+)
+SELECT razao_social, uf, ano, trimestre, CAST(s AS DECIMAL(18,2)) AS valor_total,
+       {round_div_sql(cents_sql('s'), 'n')} AS media_trimestral,
+       round(coalesce(sd, 0), 2) AS desvio_padrao, CAST(n AS BIGINT) AS qtd_registros
+FROM g
+"""
+)
+
+
 STAGES = (
     "consolidate_expense_lines",
     "summarize_valid_expenses",
@@ -281,3 +306,57 @@ def rebuild_quarter_partition(
 REBUILD_QUARTER_PARTITION_SQL = (
     CONSOLIDATED_CTE + "SELECT * FROM consolidated WHERE ano = 2025 AND trimestre = '1T'"
 )
+
+
+STAR_TABLES = {"operadoras": None, "demonstracoes_contabeis": "valor_despesa", "despesas_agregadas": "valor_total"}
+
+
+def load_star_schema(wh: Warehouse, inputs: Inputs, ledger: DataFrame) -> dict[str, int]:
+    """Create or reload dimension, fact and summary from ``ledger``; returns their numbers of rows.
+
+    Lines of unknown operators are set aside in the table ``orfas``.
+    """
+    lines = store_consolidated(wh, consolidate_lines(ledger, inputs.registry, inputs.registry_rows))
+    dim = wh.save(typed(inputs.dimension(), DIMENSION), "operadoras", sort_by=("registro_ans",))
+    load_fact(wh, lines, dim, inputs.registry_rows)
+    wh.save(typed(summarize_valid(lines), SUMMARY), "despesas_agregadas")
+    return {table: wh.read(table).count() for table in STAR_TABLES}
+
+
+def reload_star_schema(
+    spark: SparkSession, data_dir: str, database: str = "balancete", cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF
+) -> DataFrame:
+    """Load the tables of ``database`` from the lines up to ``cutoff``, then reload them from all lines.
+
+    Database and tables are created if absent and stay for later jobs. Returns
+    the rows of each table after both loads and the final sum of its amounts.
+    """
+    inputs = Inputs(spark, data_dir)
+    wh = Warehouse(spark, "star_schema", database=database)
+    before = load_star_schema(wh, inputs, inputs.ledger.where(F.col("arrived_at") <= F.lit(cutoff)))
+    after = load_star_schema(wh, inputs, inputs.ledger)
+    sums = {t: wh.read(t).agg(F.coalesce(F.sum(c), F.lit(0))).first()[0] if c else None for t, c in STAR_TABLES.items()}
+    rows = [(t, before[t], after[t], sums[t]) for t in STAR_TABLES]
+    return spark.createDataFrame(rows, "tabela string, linhas_antes bigint, linhas_depois bigint, total decimal(28,2)")
+
+
+RELOAD_STAR_SCHEMA_SQL = (
+    CONSOLIDATED_CTE
+    + f""", a AS (
+    SELECT c.*, l.arrived_at <= TIMESTAMP '2024-01-01' AS early,
+           valor_despesa > 0 AND {cnpj_valid_sql('cnpj')} AND razao_social IS NOT NULL AS valid
+    FROM consolidated c JOIN ledger_distinct l USING (source_file, line_no)
+)
+SELECT 'operadoras' AS tabela, CAST(count(*) AS BIGINT) AS linhas_antes, CAST(count(*) AS BIGINT) AS linhas_depois,
+       CAST(NULL AS DECIMAL(28,2)) AS total
+FROM dim
+UNION ALL
+SELECT 'demonstracoes_contabeis', CAST(count(*) FILTER (early) AS BIGINT), CAST(count(*) AS BIGINT),
+       CAST(coalesce(sum(valor_despesa), 0) AS DECIMAL(28,2))
+FROM a WHERE registro_ans IN (SELECT registro_ans FROM dim)
+UNION ALL
+SELECT 'despesas_agregadas', CAST(count(DISTINCT (razao_social, uf)) FILTER (early) AS BIGINT),
+       CAST(count(DISTINCT (razao_social, uf)) AS BIGINT), CAST(coalesce(sum(valor_despesa), 0) AS DECIMAL(28,2))
+FROM a WHERE valid
+"""
+)

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from balancete.plans import consolidation, files, groups, lookup, periods, quality, reports
+from balancete.plans import accounts, consolidation, files, groups, lookup, periods, quality, reports
 from tests.compare import assert_same, duck
 
 JOBS = [
@@ -20,6 +20,11 @@ JOBS = [
     (consolidation, "refresh_all_stages"),
     (consolidation, "merge_new_lines_into_fact"),
     (consolidation, "rebuild_quarter_partition"),
+    (consolidation, "operator_summary_by_period"),
+    (consolidation, "reload_star_schema"),
+    (accounts, "account_tree_rollup"),
+    (accounts, "account_balance_rollforward"),
+    (accounts, "quarter_total_revisions"),
     (reports, "top_growth_operators"),
     (reports, "top_states_mean_per_operator"),
     (reports, "top_states_mean_per_line"),
