@@ -68,16 +68,18 @@ def _signed(value: int) -> int:
 
 def check_documents(
     docs: DataFrame,
-    max_host_documents: int = 100,
+    min_host_documents: int = 10,
+    max_host_share: float = 0.05,
     min_share_left: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
     """Counts and a verdict for each row of ``docs`` (doc_id, text, source).
 
-    A line is boilerplate where more than ``max_host_documents`` distinct
-    texts of one host (``source``) have it, whatever its case, spacing and
-    numbers; copies of one whole text count once, as copies are no reason to
+    A line is boilerplate where more than ``max_host_share`` of one host's
+    (``source``) distinct texts have it, and more than ``min_host_documents``,
+    whatever its case, spacing and numbers. As a share, the limit means the
+    same for a small and a large crawl of a host. Copies of one whole text count once, as copies are no reason to
     lose a text. Boilerplate lines are removed, and a document that keeps
     less than ``min_share_left`` of its words is rejected. ``base_failed``
     marks documents that are too short or repeat themselves.
@@ -93,10 +95,14 @@ def check_documents(
     lines = counts.select(
         "row", "host", "text_key", F.explode(F.arrays_zip("lines", "line_words")).alias("at")
     ).select("row", "host", "text_key", F.col("at.lines").alias("line"), F.col("at.line_words").alias("size"))
+    hosts = stored(
+        counts.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts")), "host-texts"
+    )
     boilerplate = stored(
         lines.select("host", "line", "text_key").distinct()
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") > max_host_documents).select("host", "line"),
+        .where(F.col("documents") > min_host_documents)
+        .join(hosts, "host").where(F.col("documents") > max_host_share * F.col("texts")).select("host", "line"),
         "boilerplate",
     )
     removed = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("size").alias("removed"))

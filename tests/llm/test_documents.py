@@ -52,6 +52,20 @@ def test_lines_of_many_documents_go(spark):
     assert removed[0] == 16 and removed[200] == 0
 
 
+def test_line_verdicts_hold_as_a_host_grows(spark):
+    def verdicts(times):
+        text = lambda i, shared: " ".join(words(i + 1000, 60)) + "\n" + shared
+        footer, passage = " ".join(words(1, 90)), " ".join(words(2, 90))
+        shared = [footer] * 24 * times + [passage] * 4 * times + [""] * 92 * times
+        docs = [(i, text(i, own), "a") for i, own in enumerate(shared)]
+        found = line_frequency.check_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"), max_repeat_percent=100)
+        kept = {r.doc_id: r.kept for r in found.collect()}
+        return [{kept[i] for i in range(a * times, b * times)} for a, b in ((0, 24), (24, 28), (28, 120))]
+
+    assert verdicts(1) == verdicts(10) == [{False}, {True}, {True}]
+    assert verdicts(40)[1] == {True}
+
+
 def test_fingerprints_and_groups(documents, no_documents):
     def fingerprint(text):
         own = (text or "").encode().lower().split()
