@@ -114,6 +114,21 @@ def test_language_model(spark, documents, no_documents):
     assert hidden_markov.score(no_documents, learn).count() == 0
 
 
+def test_states_learn_rare_words(spark, monkeypatch):
+    # made-up texts of two topics; each rare word is in one topic alone, and none is among the top words
+    monkeypatch.setattr(hidden_markov, "START_WORDS", 8)
+    pick = np.random.default_rng(3)
+    text = lambda topic: " ".join(
+        f"common{topic}{pick.integers(4)}" if pick.random() < 0.5 else f"rare{topic}{pick.integers(150)}" for _ in range(60)
+    )
+    docs = [(i, text(i % 2)) for i in range(300)]
+    rare = lambda a, b: " ".join(f"rare{(a, b)[i % 2]}{i}" for i in range(60))
+    docs += [(1000, rare(0, 0)), (1001, rare(1, 1)), (1002, rare(0, 1))]
+    found = hidden_markov.score(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") < 1000, states=2, block_bytes=20_000)
+    gain = {r.doc_id: r.score - r.base_score for r in found.collect()}
+    assert min(gain[1000], gain[1001]) > gain[1002] + 5
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     from itertools import product
 
