@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm import contamination, hidden_markov, line_frequency, mixing, prefix_tokens, repeated_spans, simhash, toxicity, warc
+from balancete.llm import contamination, filter_audit, hidden_markov, line_frequency, line_runs, mixing, prefix_tokens, repeated_spans, simhash, toxicity, warc
 from balancete.llm.corpus import by_document, table, text_bytes
 from balancete.workspace import run_dir, stored
 
@@ -78,3 +78,14 @@ def language_model_scores(spark: SparkSession, data_dir: str, folds: int = 7, fo
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that has a copy of a benchmark item, with the item and the copy's place."""
     return contamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove for each language, in every order of the filters."""
+    return filter_audit.audit(filter_audit.fail_patterns(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
+
+
+def lines_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shared lines every document loses, and a digest of the lines that stay."""
+    left = line_runs.without_shared_lines(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
