@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm import contamination, filter_audit, hidden_markov, line_frequency, line_runs, mixing, prefix_tokens, repeated_spans, simhash, toxicity, warc
+from balancete.llm import contamination, filter_audit, hidden_markov, line_frequency, line_runs, mixing, prefix_tokens, ranked_search, repeated_spans, simhash, toxicity, warc
 from balancete.llm.corpus import by_document, table, text_bytes
 from balancete.workspace import run_dir, stored
 
@@ -89,3 +89,8 @@ def lines_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared lines every document loses, and a digest of the lines that stay."""
     left = line_runs.without_shared_lines(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
