@@ -112,5 +112,6 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 5, min_chars: int
         left = [line for line in lines if line_key(line, min_chars) not in gone] if gone else lines
         return doc_id, b"\n".join(left), len(lines), len(lines) - len(left)
 
-    texts = docs.select("doc_id", text_bytes().alias("text"), row.alias("row")).join(gone, "row", "left")
+    # what is dropped grows with the documents, so it is not broadcast at any size
+    texts = docs.select("doc_id", text_bytes().alias("text"), row.alias("row")).join(gone.hint("merge"), "row", "left")
     return by_document(texts, ["doc_id", "text", "gone"], "doc_id long, text binary, n_lines long, n_dropped long", rest)
