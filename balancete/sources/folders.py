@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Delivered names: text files and zip archives, any letter case.
 DELIVERY_GLOB = "*.{[cC][sS][vV],[tT][xX][tT],[zZ][iI][pP]}"
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def scan_delivered_files(spark: SparkSession, root: str, glob: str = DELIVERY_GLOB) -> DataFrame:
@@ -23,6 +24,11 @@ def scan_delivered_files(spark: SparkSession, root: str, glob: str = DELIVERY_GL
         .option("pathGlobFilter", glob)
         .load(root)
     )
+    return delivered(files)
+
+
+def delivered(files: DataFrame) -> DataFrame:
+    """Rows of a binary-file listing as path, modification_time, length and content."""
     return files.select(
         "path",
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),

@@ -1,14 +1,13 @@
 """Continuous consolidation of arriving statement lines.
 
-Files of ledger lines land in a folder; each micro-batch consolidates its
-lines by the batch rules and appends the line identities not yet stored to
-a table partitioned by (ano, trimestre). Every stored row carries the id of
-the micro-batch that wrote it (``lote``), which makes a replayed batch
-idempotent: rows a failed attempt of the same batch already wrote are
-recognised and not written twice, and running totals are rebuilt from
-exactly the rows that batch made new. Progress lives in the query's
-checkpoint, so a restart resumes where it stopped. No watermark is used:
-a file that arrives years late is still consolidated.
+Files of ledger lines land in a folder and are consolidated by the batch
+rules. The stream's state store holds the identity of every line seen, so a
+line delivered again, in whatever batch, is dropped without a look at the
+stored table: a batch takes as long with years of lines stored as with
+none. Each batch adds its new lines to the table (by batch, year and
+quarter). Progress and state live in the query's checkpoint, so a restart
+resumes where it stopped. No watermark is used: a file that arrives years late
+is still consolidated.
 """
 
 from __future__ import annotations
@@ -18,128 +17,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.operators.consolidate import consolidate_lines
-from balancete.plans.storage import period_filter, touched_periods, typed
+from balancete.operators.consolidate import IDENTITY, consolidate_lines
+from balancete.plans.storage import PERIOD_PARTITIONS, typed
 from balancete.schemas import CONSOLIDATED, LEDGER_LINES
+from balancete.streaming.batches import ANY_AGE, BATCH, BatchTables, state_on_disk
 
-IDENTITY = ["source_file", "line_no"]
-PERIOD = ["ano", "trimestre"]
-BATCH = "lote"
-# Also a table without rows has it: the first batches may hold no expense line.
-TABLE_SCHEMA = T.StructType(CONSOLIDATED.fields + [T.StructField(BATCH, T.LongType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder has been written yet.
-
-    Asked of the file system through Arrow (local, HDFS, object stores);
-    for a scheme Arrow cannot open, by trying to read the folder's schema.
-    """
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-
-    from balancete.workspace import local_path
-
-    try:
-        if "://" in path and not path.startswith("file:"):
-            filesystem, inner = pafs.FileSystem.from_uri(path)
-        else:
-            filesystem, inner = pafs.LocalFileSystem(), local_path(path)
-        return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
+TABLE, TOTALS = "consolidado", "totais_uf"
+TOTALS_SCHEMA = "uf string, total decimal(18,2), linhas long"
 
 
 class ConsolidationSink:
-    """foreachBatch handler keeping the consolidated table (and optionally
-    per-state running totals) current and replay-safe."""
-
-    def __init__(
-        self,
-        registry: DataFrame,
-        registry_rows: int | None,
-        table_path: str,
-        totals_path: str | None = None,
-    ):
-        self.registry = registry
-        self.registry_rows = registry_rows
-        self.table_path = table_path
-        self.totals_path = totals_path
-
-    def stored(self, spark: SparkSession) -> DataFrame | None:
-        if not _exists(spark, self.table_path):
-            return None
-        return spark.read.schema(TABLE_SCHEMA).parquet(self.table_path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = typed(
-            consolidate_lines(batch, self.registry, self.registry_rows), CONSOLIDATED
-        ).persist()
-        stored = self.stored(spark)
-        if stored is None:
-            earlier = spark.createDataFrame([], "source_file string, line_no long")
-            mine = earlier
-        else:
-            # Only the partitions of the periods this batch touches are read
-            # (a bounded list applied as literal filters), and within them
-            # only the batch's files.
-            touched = stored.where(period_filter(touched_periods(lines)))
-            touched = touched.join(lines.select("source_file").distinct(), "source_file", "left_semi")
-            earlier = touched.where(F.col(BATCH) < batch_id).select(*IDENTITY)
-            mine = touched.where(F.col(BATCH) == batch_id).select(*IDENTITY)
-        new = lines.join(earlier, IDENTITY, "left_anti")
-        to_write = new.join(mine, IDENTITY, "left_anti").withColumn(BATCH, F.lit(batch_id).cast("long"))
-        (
-            to_write.sortWithinPartitions(*IDENTITY)
-            .write.mode("append")
-            .partitionBy(*PERIOD)
-            .parquet(self.table_path)
-        )
-        if self.totals_path is not None:
-            self._update_totals(spark, new, batch_id)
-        lines.unpersist()
-
-    def _update_totals(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
-        """Totals after batch ``batch_id`` = totals after the previous batch
-        plus this batch's new lines, written as version ``lote=batch_id``."""
-        delta = new.groupBy("uf").agg(
-            F.sum("valor_despesa").alias("_dt"), F.count(F.lit(1)).alias("_dl")
+    """Stores a batch's new lines below ``root`` and brings the totals per state up to date."""
+
+    def __init__(self, root: str, with_totals: bool = False):
+        self.root = root
+        self.with_totals = with_totals
+
+    def __call__(self, new_lines: DataFrame, batch_id: int) -> None:
+        tables = BatchTables(new_lines.sparkSession, self.root, batch_id)
+        lines = tables.save(typed(new_lines, CONSOLIDATED), TABLE, PERIOD_PARTITIONS, IDENTITY)
+        if self.with_totals:
+            tables.save(self.totals(lines, tables.earlier(TOTALS, TOTALS_SCHEMA)), TOTALS)
+
+    def totals(self, lines: DataFrame, before: DataFrame | None) -> DataFrame:
+        """Totals after this batch: those after the previous one and this batch's lines."""
+        parts = lines.select("uf", F.col("valor_despesa").alias("total"), F.lit(1).cast("long").alias("linhas"))
+        if before is not None:
+            parts = parts.unionByName(before)
+        return parts.groupBy("uf").agg(
+            F.sum("total").cast("decimal(18,2)").alias("total"), F.sum("linhas").alias("linhas")
         )
-        previous = latest_totals(spark, self.totals_path, before=batch_id)
-        if previous is None:
-            merged = delta.select(
-                "uf",
-                F.col("_dt").cast("decimal(18,2)").alias("total"),
-                F.col("_dl").alias("linhas"),
-            )
-        else:
-            merged = previous.join(delta, "uf", "full_outer").select(
-                "uf",
-                (F.coalesce("total", F.lit(0)) + F.coalesce("_dt", F.lit(0)))
-                .cast("decimal(18,2)")
-                .alias("total"),
-                (F.coalesce("linhas", F.lit(0)) + F.coalesce("_dl", F.lit(0))).alias("linhas"),
-            )
-        target = f"{self.totals_path}/{BATCH}={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-
-
-def latest_totals(spark: SparkSession, totals_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest totals version (optionally older than ``before``)."""
-    if not _exists(spark, totals_path):
-        return None
-    versions = spark.read.parquet(totals_path)
-    if before is not None:
-        versions = versions.where(F.col(BATCH) < before)
-    last = versions.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    return versions.where(F.col(BATCH) == last).select("uf", "total", "linhas")
 
 
 def start_consolidation(
@@ -147,9 +54,9 @@ def start_consolidation(
     source_dir: str,
     registry: DataFrame,
     registry_rows: int | None,
-    table_path: str,
+    root: str,
     checkpoint_dir: str,
-    totals_path: str | None = None,
+    with_totals: bool = False,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -157,14 +64,25 @@ def start_consolidation(
     lines = (
         spark.readStream.schema(LEDGER_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_dir)
     )
-    sink = ConsolidationSink(registry, registry_rows, table_path, totals_path)
-    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    new_lines = consolidate_lines(lines, registry, registry_rows)
+    writer = new_lines.writeStream.foreachBatch(ConsolidationSink(root, with_totals))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
+
 
+def read_consolidated(spark: SparkSession, root: str) -> DataFrame:
+    """All stored lines with the consolidated columns only."""
+    schema = T.StructType([*CONSOLIDATED.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/{TABLE}").select(*CONSOLIDATED.fieldNames())
 
-def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stream's table with the consolidated columns only."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*CONSOLIDATED.fieldNames())
+
+def latest_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total and number of lines per state after the last batch."""
+    versions = spark.read.schema(f"{TOTALS_SCHEMA}, {BATCH} long").parquet(f"{root}/{TOTALS}")
+    last = versions.agg(F.max(BATCH)).first()[0]
+    return versions.where(F.col(BATCH) == last).select("uf", "total", "linhas")

@@ -1,15 +1,19 @@
-"""The streaming upsert replayed after failures: nothing written twice,
-running totals exact."""
+"""Streams stopped, restarted and replayed after failures: nothing lost, nothing written twice."""
 
 from __future__ import annotations
 
-import datetime as dt
+import io
 import tempfile
+import zipfile
+from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from balancete.operators.consolidate import consolidate_lines
-from balancete.streaming.consolidation import ConsolidationSink, latest_totals, read_consolidated
+from balancete.streaming import consolidation
+from balancete.streaming.landing import ingest_new_files
 from tests.test_operators import REG, ledger, registry
 
 
@@ -19,33 +23,77 @@ def totals_of(df):
     ).collect())
 
 
-def test_replayed_and_overlapping_batches(spark):
+def test_failed_and_overlapping_batches(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="stream-")
     reg = registry(spark, REG)
-    sink = ConsolidationSink(reg, 4, f"{root}/table", f"{root}/totals")
-    first = ledger(
-        spark,
-        [
-            ("a/1T2025.csv", 1, "1", "EVENTO", "10,00"),
-            ("a/1T2025.csv", 2, "2", "EVENTO", "5,00"),
-            ("a/1T2025.csv", 2, "2", "EVENTO", "5,00"),  # the same line delivered twice in one batch
-        ],
+
+    def run():
+        consolidation.start_consolidation(
+            spark, f"{root}/landing", reg, 4, f"{root}/tables", f"{root}/checkpoint", with_totals=True
+        ).awaitTermination()
+
+    def land(*rows):
+        lines = ledger(spark, list(rows)).coalesce(1)
+        lines.write.mode("append").parquet(f"{root}/landing")
+        return lines
+
+    first = land(
+        ("a/1T2025.csv", 1, "1", "EVENTO", "10,00"),
+        ("a/1T2025.csv", 2, "2", "EVENTO", "5,00"),
+        ("a/1T2025.csv", 2, "2", "EVENTO", "5,00"),  # the same line delivered twice in one batch
     )
-    second = ledger(
-        spark,
-        [
-            ("a/1T2025.csv", 2, "2", "EVENTO", "5,00"),  # delivered again in a later batch
-            ("b/4T2019.csv", 1, "3", "SINISTRO", "7,50"),  # a file arriving years late
-        ],
+    run()
+    second = land(
+        ("a/1T2025.csv", 2, "2", "EVENTO", "5,00"),  # delivered again in a later batch
+        ("b/4T2019.csv", 1, "3", "SINISTRO", "7,50"),  # a file arriving years late
     )
-    sink(first, 0)
-    sink(first, 0)  # replay of batch 0 after a failure
-    # a failed attempt of batch 1 that wrote its rows but died before its totals ...
-    ConsolidationSink(reg, 4, f"{root}/table", None)(second, 1)
-    # ... and the retry of batch 1
-    sink(second, 1)
-    everything = consolidate_lines(first.unionByName(second), reg, 4)
-    stored = read_consolidated(spark, f"{root}/table")
+
+    def fails(*_):
+        raise OSError("stopped after the lines were stored")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(consolidation.ConsolidationSink, "totals", fails)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    third = land(("c/1T2025.csv", 1, "1", "no such word", "1,00"))  # a batch without expense lines
+    run()
+    everything = consolidate_lines(first.unionByName(second).unionByName(third), reg, 4)
+    stored = consolidation.read_consolidated(spark, f"{root}/tables")
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in everything.collect())
-    got = sorted(tuple(r) for r in latest_totals(spark, f"{root}/totals").collect())
+    got = sorted(tuple(r) for r in consolidation.latest_totals(spark, f"{root}/tables").collect())
     assert got == totals_of(everything)
+
+
+def archive(**members: str) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as zf:
+        for name, text in members.items():
+            zf.writestr(f"{name}.csv", text)
+    return out.getvalue()
+
+
+def test_landing_folder_handles_each_file_once(spark):
+    # made-up deliveries, one archive cut short on purpose
+    root = Path(tempfile.mkdtemp(prefix="landing-"))
+    text = "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n{};EVENTO;{}\n"
+    rounds = [
+        {"x/1T2024.csv": text.format(1, "1,00").encode(), "y/1T2024.csv": text.format(2, "2,00").encode(), "x/notes.pdf": b"%PDF"},
+        {},
+        {"x/deep/2T2024.ZIP": archive(a_2T2024=text.format(1, 3), b_2T2024=text.format(9, 4)), "cut.zip": archive(a="b")[:20]},
+        {"x/new 3T2024.txt": text.format(3, 5).encode(), "x/no_columns.csv": b"just one line\n"},
+    ]
+    for files in rounds:
+        for path, content in files.items():
+            (root / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+            (root / "in" / path).write_bytes(content)
+        lines = ingest_new_files(spark, f"{root}/in", registry(spark, REG), f"{root}/out", files_per_batch=1)
+    found = {(r.source_file, r.registro_ans, r.ano, r.trimestre, float(r.valor_despesa)) for r in lines.collect()}
+    assert found == {
+        ("/x/1T2024.csv", 1, 2024, "1T", 1.0), ("/y/1T2024.csv", 2, 2024, "1T", 2.0), ("/x/new 3T2024.txt", 3, 2024, "3T", 5.0),
+        ("/x/deep/2T2024.ZIP!a_2T2024.csv", 1, 2024, "2T", 3.0), ("/x/deep/2T2024.ZIP!b_2T2024.csv", 9, 2024, "2T", 4.0),
+    }
+    assert lines.count() == 5
+    reports = lambda table: spark.read.option("basePath", f"{root}/out/{table}").parquet(f"{root}/out/{table}/lote=*")
+    assert [r.path for r in reports("arquivos_ilegiveis").collect()] == ["/cut.zip"]
+    assert {r.source for r in reports("perfis").where("status = 'skipped'").collect()} == {"/x/no_columns.csv"}
