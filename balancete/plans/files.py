@@ -25,6 +25,7 @@ from balancete.plans.sql import CONSOLIDATED_CTE, sql_literal_sql
 from balancete.plans.storage import Warehouse, typed
 from balancete.schemas import CONSOLIDATED, DIMENSION, SUMMARY
 from balancete.sources import archives, dialects, exports, mixed_csv
+from balancete.sources.csv_ranges import RANGE_BYTES, read_large_files
 from balancete.sources.links import extract_links
 from balancete.sources.stage_csv import read_stage_csv, write_stage_csv
 from balancete.sources.zipped_csv import read_zipped_csv, write_zipped_csv
@@ -63,16 +64,30 @@ def detect_csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialects.profile_files(_text_files(Inputs(spark, data_dir).tables.ledger_files))
 
 
-def _parsed(delivered: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _parsed(delivered: DataFrame, wh: Warehouse, large_bytes: int = RANGE_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Unpack archives once (unreadable ones stored with the reason),
-    profile every text file (stored) and parse the readable ones."""
-    unpacked = archives.unpack_archives(delivered).persist(StorageLevel.DISK_ONLY)
+    profile every text file (stored) and parse the readable ones.
+
+    Where ``delivered`` says at which ``uri`` a file lies, archives are read
+    member by member and text files over ``large_bytes`` in byte ranges.
+    """
+    on_storage = "uri" in delivered.columns
+    unpack = archives.unpack_stored_archives if on_storage else archives.unpack_archives
+    unpacked = unpack(delivered).persist(StorageLevel.DISK_ONLY)
     wh.save(archives.unreadable(unpacked), "arquivos_ilegiveis")
-    files = _text_files(delivered, unpacked).persist(StorageLevel.DISK_ONLY)
-    profiles = wh.save(dialects.profile_files(files), "perfis")
+    whole = delivered.where(F.col("length") <= large_bytes) if on_storage else delivered
+    files = _text_files(whole, unpacked).persist(StorageLevel.DISK_ONLY)
+    profiles, records = dialects.profile_files(files), None
+    if on_storage:
+        large = delivered.where((F.col("length") > large_bytes) & dialects.is_text_name(F.col("path")))
+        large = large.select(F.col("path").alias("source"), "uri", "length")
+        if not large.isEmpty():
+            large_profiles, records = read_large_files(large, large_bytes)
+            profiles = profiles.unionByName(large_profiles)
+    profiles = wh.save(profiles, "perfis")
     parsed = mixed_csv.parse_profiled(files, profiles)
     unpacked.unpersist()
-    return files, profiles, parsed
+    return files, profiles, parsed if records is None else parsed.unionByName(records)
 
 
 def read_mixed_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +144,15 @@ def ledger_from_rows(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def consolidate_files(
-    wh: Warehouse, delivered: DataFrame, registry: DataFrame, registry_rows: int | None
+    wh: Warehouse, delivered: DataFrame, registry: DataFrame, registry_rows: int | None, large_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Consolidate delivered files and archives into a stored table.
 
     ``delivered`` has the binary-file layout (path, content, ...), e.g. the
-    delivered-files table or ``scan_delivered_files`` over a folder.
+    delivered-files table or ``scan_delivered_files`` over a folder; with
+    the column ``uri``, large files and archives are read in parts from there.
     """
-    files, profiles, parsed = _parsed(delivered, wh)
+    files, profiles, parsed = _parsed(delivered, wh, large_bytes)
     ledger = ledger_from_rows(mixed_csv.rows(parsed), profiles)
     consolidated = consolidate_lines(ledger, registry, registry_rows, name_column="_period_name")
     stored = wh.save(

@@ -1,7 +1,7 @@
 """Reading text files of mixed encodings and separators into text rows.
 
 Each file is decoded and split with its own profiled dialect in the task
-that holds it (a quoted CSV file cannot be split safely between tasks).
+that holds it; :mod:`balancete.sources.csv_ranges` reads large files with many.
 Rows stream out in chunks, so a large file never sits whole in a pandas
 frame.
 """
@@ -43,22 +43,26 @@ def _records(text: str, sep: str):
             yield [field.replace(_RETURN, "\r") for field in rec] if lone else rec
 
 
+def parse_records(content: bytes, encoding: str, sep: str, width: int, header: bool = True):
+    """(line_no, fields, dropped) of each data record; ``header``: the first record is none."""
+    records = _records(bytes(content).decode(_CODECS[encoding]), sep)
+    if header:
+        next(records, None)
+    for line_no, rec in enumerate(records, start=1):
+        if len(rec) > width:
+            yield line_no, None, True
+        else:
+            values = [v if v != "" else None for v in rec]
+            values.extend([None] * (width - len(values)))
+            yield line_no, values, False
+
+
 def _parse(batches):
     for pdf in batches:
         out = []
-        for source, content, encoding, sep, width in zip(
-            pdf["source"], pdf["content"], pdf["encoding"], pdf["separator"], pdf["width"]
-        ):
-            text = bytes(content).decode(_CODECS[encoding])
-            records = _records(text, sep)
-            next(records, None)  # the header record
-            for line_no, rec in enumerate(records, start=1):
-                if len(rec) > width:
-                    out.append((source, line_no, None, True))
-                else:
-                    values = [v if v != "" else None for v in rec]
-                    values.extend([None] * (width - len(values)))
-                    out.append((source, line_no, values, False))
+        for source, *file in zip(pdf["source"], pdf["content"], pdf["encoding"], pdf["separator"], pdf["width"]):
+            for record in parse_records(*file):
+                out.append((source, *record))
                 if len(out) >= CHUNK:
                     yield pd.DataFrame(out, columns=["source", "line_no", "fields", "dropped"])
                     out = []

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balancete.plans.files import consolidate_files
 from balancete.plans.joins import row_bound
+from balancete.sources.csv_ranges import RANGE_BYTES
 from balancete.sources.folders import BINARY_FILE, DELIVERY_GLOB, delivered
 from balancete.streaming.batches import ANY_AGE, BatchTables
 from balancete.streaming.consolidation import read_consolidated
@@ -22,7 +23,13 @@ def path_below(root: str):
 
 
 def start_ingest(
-    spark: SparkSession, root: str, registry: DataFrame, tables: str, files_per_batch: int = 1000, available_now: bool = True
+    spark: SparkSession,
+    root: str,
+    registry: DataFrame,
+    tables: str,
+    files_per_batch: int = 1000,
+    available_now: bool = True,
+    large_bytes: int = RANGE_BYTES,
 ) -> StreamingQuery:
     """Consolidate all files below ``root`` that no earlier run has handled.
 
@@ -30,7 +37,8 @@ def start_ingest(
     files across runs. A file counts as handled under its path; one changed
     later is not read again. Each batch adds to the tables below ``tables``:
     ``consolidado`` (by year and quarter), ``perfis`` (how each text file was read,
-    or why not) and ``arquivos_ilegiveis`` (damaged archives with the reason).
+    or why not) and ``arquivos_ilegiveis`` (damaged archives with the reason). Many
+    tasks read one text file over ``large_bytes``, and one archive.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -45,14 +53,15 @@ def start_ingest(
 
     def consolidate(batch: DataFrame, batch_id: int) -> None:
         own = BatchTables(batch.sparkSession, tables, batch_id)
-        consolidate_files(own, delivered(batch).withColumn("path", path_below(root)), registry, rows)
+        found = delivered(batch).withColumns({"uri": F.col("path"), "path": path_below(root)})
+        consolidate_files(own, found, registry, rows, large_bytes)
 
     writer = files.writeStream.foreachBatch(consolidate).option("checkpointLocation", f"{tables.rstrip('/')}/progresso")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
 
-def ingest_new_files(spark: SparkSession, root: str, registry: DataFrame, tables: str, files_per_batch: int = 1000) -> DataFrame:
+def ingest_new_files(spark: SparkSession, root: str, registry: DataFrame, tables: str, **options) -> DataFrame:
     """Handle the files that are new below ``root``, then stop; returns all lines stored so far."""
-    start_ingest(spark, root, registry, tables, files_per_batch).awaitTermination()
+    start_ingest(spark, root, registry, tables, **options).awaitTermination()
     return read_consolidated(spark, tables)

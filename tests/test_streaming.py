@@ -73,21 +73,25 @@ def archive(**members: str) -> bytes:
     return out.getvalue()
 
 
-def test_landing_folder_handles_each_file_once(spark):
+@pytest.mark.parametrize("large_bytes", [30, 64_000_000])
+def test_landing_folder_handles_each_file_once(spark, large_bytes):
     # made-up deliveries, one archive cut short on purpose
     root = Path(tempfile.mkdtemp(prefix="landing-"))
     text = "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n{};EVENTO;{}\n"
     rounds = [
         {"x/1T2024.csv": text.format(1, "1,00").encode(), "y/1T2024.csv": text.format(2, "2,00").encode(), "x/notes.pdf": b"%PDF"},
         {},
-        {"x/deep/2T2024.ZIP": archive(a_2T2024=text.format(1, 3), b_2T2024=text.format(9, 4)), "cut.zip": archive(a="b")[:20]},
+        {
+            "x/deep/2T2024.ZIP": archive(a_2T2024=text.format(1, 3), b_2T2024=text.format(9, 4)),
+            "cut.zip": archive(a="b")[:20], "bad.zip": archive(c_1T2024=text.format(1, 8), d="damaged").replace(b"damaged", b"DAMAGED"),
+        },
         {"x/new 3T2024.txt": text.format(3, 5).encode(), "x/no_columns.csv": b"just one line\n"},
     ]
     for files in rounds:
         for path, content in files.items():
             (root / "in" / path).parent.mkdir(parents=True, exist_ok=True)
             (root / "in" / path).write_bytes(content)
-        lines = ingest_new_files(spark, f"{root}/in", registry(spark, REG), f"{root}/out", files_per_batch=1)
+        lines = ingest_new_files(spark, f"{root}/in", registry(spark, REG), f"{root}/out", files_per_batch=1, large_bytes=large_bytes)
     found = {(r.source_file, r.registro_ans, r.ano, r.trimestre, float(r.valor_despesa)) for r in lines.collect()}
     assert found == {
         ("/x/1T2024.csv", 1, 2024, "1T", 1.0), ("/y/1T2024.csv", 2, 2024, "1T", 2.0), ("/x/new 3T2024.txt", 3, 2024, "3T", 5.0),
@@ -95,5 +99,5 @@ def test_landing_folder_handles_each_file_once(spark):
     }
     assert lines.count() == 5
     reports = lambda table: spark.read.option("basePath", f"{root}/out/{table}").parquet(f"{root}/out/{table}/lote=*")
-    assert [r.path for r in reports("arquivos_ilegiveis").collect()] == ["/cut.zip"]
+    assert sorted(r.path for r in reports("arquivos_ilegiveis").collect()) == ["/bad.zip", "/cut.zip"]
     assert {r.source for r in reports("perfis").where("status = 'skipped'").collect()} == {"/x/no_columns.csv"}
