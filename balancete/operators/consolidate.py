@@ -78,15 +78,22 @@ def expense_lines(
     )
 
 
-def enrich(lines: DataFrame, registry: DataFrame, registry_rows: int | None) -> DataFrame:
-    """Left-join lines to the first registry line of their key.
+REGISTRY_VALUES = ("cnpj", "razao_social", "uf")
+
+
+def enrich(
+    lines: DataFrame, registry: DataFrame, registry_rows: int | None, values: tuple[str, ...] = REGISTRY_VALUES
+) -> DataFrame:
+    """Left-join lines to ``values`` of the first registry line of their key.
 
     The row count is unchanged. Unmatched lines get NULL tax id and name;
     a NULL or empty state becomes 'N/A'. The registry side is broadcast when
     its size is bounded, so the hottest operator key causes no skew.
     """
-    dim = operator_dimension(registry).select("registro_ans", "cnpj", "razao_social", "uf")
+    dim = operator_dimension(registry).select("registro_ans", *values)
     joined = lines.join(bounded_broadcast(dim, registry_rows), "registro_ans", "left")
+    if "uf" not in values:
+        return joined
     uf = F.when(F.col("uf").isNull() | (F.col("uf") == ""), F.lit(NOT_AVAILABLE)).otherwise(
         F.col("uf")
     )
@@ -123,9 +130,8 @@ def lines_read_and_kept(ledger: DataFrame, consolidated: DataFrame) -> DataFrame
     )
 
 
-def attach_state_if_missing(lines: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
-    """Add the operator's state by a left join only when ``lines`` has none."""
-    if "uf" in lines.columns:
-        return lines
-    states = bounded_broadcast(dim.select("registro_ans", "uf"), dim_rows)
-    return lines.join(states, "registro_ans", "left")
+def with_missing_values(lines: DataFrame, registry: DataFrame, registry_rows: int | None) -> DataFrame:
+    """Consolidated ``lines`` with the registry columns that they lack; those they have stay as they are."""
+    missing = tuple(c for c in REGISTRY_VALUES if c not in lines.columns)
+    whole = enrich(lines, registry, registry_rows, missing) if missing else lines
+    return whole.select(*CONSOLIDATED_COLUMNS)

@@ -25,6 +25,7 @@ from balancete.plans.sql import CONSOLIDATED_CTE, sql_literal_sql
 from balancete.plans.storage import Warehouse, typed
 from balancete.schemas import CONSOLIDATED, DIMENSION, SUMMARY
 from balancete.sources import archives, dialects, exports, mixed_csv
+from balancete.sources.columns import first_containing, normalized, position_of
 from balancete.sources.csv_ranges import RANGE_BYTES, read_large_files
 from balancete.sources.links import extract_links
 from balancete.sources.stage_csv import read_stage_csv, write_stage_csv
@@ -105,14 +106,6 @@ def read_mixed_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed_csv.rows(stored)
 
 
-def _normalized(header):
-    return F.transform(header, lambda h: F.regexp_replace(F.upper(F.trim(h)), "[_ ]", ""))
-
-
-def _position(names, wanted: str):
-    return F.nullif(F.array_position(names, F.lit(wanted)), F.lit(0))
-
-
 def ledger_from_rows(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Map parsed rows to ledger columns by their file's header.
 
@@ -120,13 +113,12 @@ def ledger_from_rows(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     DESC; amount VLSALDOFINAL (names trimmed, upper-cased, '_' and spaces
     removed). Files lacking a description or amount column give nothing.
     """
-    names = _normalized(F.col("header"))
-    idx = F.sequence(F.lit(1), F.size(names))
+    names = normalized("header")
     cols = profiles.where(F.col("status") == "ok").select(
         "source",
-        F.coalesce(_position(names, "REGANS"), _position(names, "CDOP")).cast("int").alias("_k"),
-        F.get(F.filter(idx, lambda i: F.element_at(names, i).contains("DESC")), 0).cast("int").alias("_d"),
-        _position(names, "VLSALDOFINAL").cast("int").alias("_v"),
+        position_of(names, "REGANS", "CDOP").alias("_k"),
+        first_containing(names, "DESC").alias("_d"),
+        position_of(names, "VLSALDOFINAL").alias("_v"),
     ).where(F.col("_d").isNotNull() & F.col("_v").isNotNull())
     joined = rows.join(cols, "source")
     member_or_path = F.when(

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import approx, periods
+from balancete.operators.operator_counts import distinct_between_quarters, store_summaries
 from balancete.plans.inputs import Inputs
 from balancete.plans.sql import CONSOLIDATED_CTE
+from balancete.plans.storage import Warehouse
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +173,9 @@ SELECT a.uf, a.ano, a.trimestre, a.total, b.total AS total_ano_anterior,
 FROM t a LEFT JOIN t b ON a.uf = b.uf AND a.trimestre = b.trimestre AND b.ano = a.ano - 1
 """
 )
+
+
+def distinct_operators_between_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct operators per state for every range of quarters, from stored summaries."""
+    wh = Warehouse(spark, "distinct_operators_between_quarters")
+    return distinct_between_quarters(store_summaries(wh, Inputs(spark, data_dir).fact_dim()))

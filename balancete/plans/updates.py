@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions import file_name, quarter_from_name, year_from_name
-from balancete.operators.consolidate import IDENTITY, consolidate_lines, enrich
+from balancete.functions import coerce_key, file_name, quarter_from_name, year_from_name
+from balancete.operators.consolidate import IDENTITY, REGISTRY_VALUES, consolidate_lines, enrich, with_missing_values
 from balancete.plans.joins import bounded_broadcast, row_bound
-from balancete.plans.storage import Warehouse, period_filter, touched_periods, typed
+from balancete.plans.storage import PERIOD_PARTITIONS, Warehouse, period_filter, touched_periods, typed
 from balancete.schemas import CONSOLIDATED, CONSOLIDATED_COLUMNS
+from balancete.sources.registry_files import read_registry_by_header
 from balancete.workspace import stored
 
-REGISTRY_VALUES = ("cnpj", "razao_social", "uf")
-
 
 def replace_files(wh: Warehouse, table: str, ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Put the files of ``ledger`` in place of their earlier versions in ``table``.
@@ -76,3 +75,31 @@ def update_operators(wh: Warehouse, table: str, registry: DataFrame) -> DataFram
         updated = updated.withColumns({c: value(c) for c in REGISTRY_VALUES}).select(*CONSOLIDATED_COLUMNS)
         wh.overwrite_partitions(wh.save(updated, f"{table}_update_stage", sort_by=IDENTITY), table)
     return changed
+
+
+def combine_tables(wh: Warehouse, tables: dict[str, DataFrame], registry: DataFrame, table: str = "consolidado") -> DataFrame:
+    """One stored table of the lines of several, some of them without registry columns.
+
+    Only columns that a table lacks are filled from ``registry``. Which those
+    were is stored in ``colunas_ausentes``.
+    """
+    rows = row_bound(registry)
+    combined = None
+    for lines in tables.values():
+        whole = typed(with_missing_values(lines, registry, rows), CONSOLIDATED)
+        combined = whole if combined is None else combined.unionByName(whole)
+    missing = [(name, [c for c in REGISTRY_VALUES if c not in lines.columns]) for name, lines in tables.items()]
+    wh.save(wh.spark.createDataFrame(missing, "tabela string, colunas array<string>"), "colunas_ausentes")
+    return wh.save(combined, table, PERIOD_PARTITIONS, IDENTITY)
+
+
+def registry_dimension(wh: Warehouse, path: str) -> DataFrame:
+    """The operator dimension of each registry file below ``path``, its columns found by their headers.
+
+    Files without a key column are stored in ``arquivos_sem_chave``.
+    """
+    rows, without_key = read_registry_by_header(wh.spark, path)
+    wh.save(without_key, "arquivos_sem_chave")
+    keyed = rows.withColumn("registro_ans", coerce_key("registro_ans")).where("registro_ans IS NOT NULL")
+    first = keyed.groupBy("source", "registro_ans").agg(F.min_by(F.struct("cnpj", "razao_social", "modalidade", "uf"), "row_no").alias("line"))
+    return wh.save(first.select("source", "registro_ans", "line.*"), "operadoras_por_arquivo")

@@ -1,12 +1,13 @@
 """Finding columns by header name, for files whose layout varies.
 
 Header names are compared after normalisation: trimmed, upper-cased, with
-'_' and spaces removed.
+'_' and spaces removed. Positions count from 1 and are NULL for columns that a
+header lacks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Registry key header candidates, in order of preference (exact mode).
@@ -18,46 +19,39 @@ NAME_SUBSTRINGS = ("RAZAO", "NOME")
 STATE_SUBSTRINGS = ("UF",)
 
 
-def normalize_header(name: str) -> str:
-    return name.strip().upper().replace("_", "").replace(" ", "")
+def normalized(header) -> Column:
+    """The names of a header (array of text) as they are compared."""
+    return F.transform(header, lambda name: F.regexp_replace(F.upper(F.trim(name)), "[_ ]", ""))
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Rename every column to its normalised header name."""
-    return df.toDF(*[normalize_header(c) for c in df.columns])
+def position_of(names: Column, *wanted: str) -> Column:
+    """Position of the first of ``wanted`` that is among the normalised ``names``."""
+    return F.coalesce(*[F.nullif(F.array_position(names, F.lit(w)), F.lit(0)) for w in wanted]).cast("int")
 
 
-def _first_containing(columns, parts):
-    return next((c for c in columns if any(p in normalize_header(c) for p in parts)), None)
+def first_containing(names: Column, *parts: str) -> Column:
+    """Position of the first of the normalised ``names`` that contains any of ``parts``."""
+    places = F.sequence(F.lit(1), F.size(names))
+    return F.get(F.filter(places, lambda i: F.element_at(names, i).rlike("|".join(parts))), 0).cast("int")
 
 
-def resolve_registry_columns(df: DataFrame, mode: str = "exact") -> DataFrame:
-    """Select the registry's key, tax id, legal name and state by header rules.
+def registry_positions(header, mode: str = "exact") -> dict[str, Column]:
+    """Where a registry file has its key, tax id, legal name, category and state.
 
     ``exact``: the key is the first present of REGISTRY_KEY_NAMES and the
     state the column named exactly UF. ``substring``: the first column
     containing REGISTRO or CDOP, and the first containing UF. In both modes
     the tax id and the legal name are the first columns containing CNPJ and
-    RAZAO or NOME. Columns not found are NULL.
+    RAZAO or NOME.
     """
-    names = {normalize_header(c): c for c in reversed(df.columns)}
-    if mode == "exact":
-        key = next((names[n] for n in REGISTRY_KEY_NAMES if n in names), None)
-        state = names.get("UF")
-    elif mode == "substring":
-        key = _first_containing(df.columns, KEY_SUBSTRINGS)
-        state = _first_containing(df.columns, STATE_SUBSTRINGS)
-    else:
+    names = normalized(header)
+    if mode not in ("exact", "substring"):
         raise ValueError(f"unknown mode {mode!r}")
-    picked = {
-        "registro_ans": key,
-        "cnpj": _first_containing(df.columns, CNPJ_SUBSTRINGS),
-        "razao_social": _first_containing(df.columns, NAME_SUBSTRINGS),
-        "uf": state,
+    exact = mode == "exact"
+    return {
+        "registro_ans": position_of(names, *REGISTRY_KEY_NAMES) if exact else first_containing(names, *KEY_SUBSTRINGS),
+        "cnpj": first_containing(names, *CNPJ_SUBSTRINGS),
+        "razao_social": first_containing(names, *NAME_SUBSTRINGS),
+        "modalidade": position_of(names, "MODALIDADE"),
+        "uf": position_of(names, "UF") if exact else first_containing(names, *STATE_SUBSTRINGS),
     }
-    return df.select(
-        *[
-            (F.col(f"`{c}`") if c is not None else F.lit(None).cast("string")).alias(alias)
-            for alias, c in picked.items()
-        ]
-    )

@@ -11,11 +11,11 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import types as T
 
-from balancete.operators.consolidate import attach_state_if_missing
 from balancete.plans import files
 from balancete.plans.inputs import Inputs
 from balancete.plans.storage import Warehouse
-from balancete.sources.columns import normalize_headers, resolve_registry_columns
+from balancete.plans.updates import registry_dimension
+from balancete.sources.columns import registry_positions
 from balancete.sources.folders import scan_delivered_files
 from balancete.sources.stage_csv import read_stage_csv, write_stage_csv
 from balancete.sources.zipped_csv import read_zipped_csv, write_zipped_csv
@@ -73,27 +73,22 @@ def test_zipped_csv_archives_are_valid_and_read_back(spark):
     assert back == want
 
 
-def test_normalize_and_resolve_registry_columns(spark):
-    df = spark.createDataFrame(
-        [("1", "11222333000181", "Nome A", "Fantasia", "SP", "x")],
-        ["Registro_ANS ", "CNPJ", "Razao_Social", "Nome_Fantasia", "UF", "UF_ORIGEM"],
-    )
-    assert normalize_headers(df).columns == ["REGISTROANS", "CNPJ", "RAZAOSOCIAL", "NOMEFANTASIA", "UF", "UFORIGEM"]
-    exact = resolve_registry_columns(df, "exact").first()
-    assert tuple(exact) == ("1", "11222333000181", "Nome A", "SP")
-    sub = resolve_registry_columns(df, "substring")
-    assert sub.columns == ["registro_ans", "cnpj", "razao_social", "uf"]
-    missing = resolve_registry_columns(spark.createDataFrame([("a",)], ["OUTRA"]), "exact").first()
-    assert tuple(missing) == (None, None, None, None)
-
-
-def test_attach_state_only_when_missing(spark):
-    dim = spark.createDataFrame([(1, "SP"), (2, None)], "registro_ans int, uf string")
-    lines = spark.createDataFrame([(1, 10), (3, 5)], "registro_ans int, v int")
-    got = sorted(tuple(r) for r in attach_state_if_missing(lines, dim, 2).collect())
-    assert got == [(1, 10, "SP"), (3, 5, None)]
-    with_uf = lines.withColumn("uf", lines.v.cast("string"))
-    assert attach_state_if_missing(with_uf, dim, 2) is with_uf
+def test_registry_columns_are_found_by_header(spark):
+    headers = [["Registro_ANS ", "CNPJ", "Razao_Social", "Nome_Fantasia", "UF", "UF_ORIGEM"], ["OUTRA", "UF_ORIGEM"], ["MODALIDADE", "cd op"]]
+    frame = spark.createDataFrame([(h,) for h in headers], "header array<string>")
+    positions = lambda mode: [tuple(r) for r in frame.select(*registry_positions("header", mode).values()).collect()]
+    assert positions("exact") == [(1, 2, 3, None, 5), (None,) * 5, (2, None, None, 1, None)]
+    assert positions("substring") == [(1, 2, 3, None, 5), (None, None, None, None, 2), (2, None, None, 1, None)]
+
+
+def test_registry_file_without_a_key_is_reported(spark):
+    root = tempfile.mkdtemp(prefix="registry-")
+    for name, text in {"a": "NOME;CODIGO\nAlfa;7.0\nLater;7\n", "b": "NOME;UF\nAlfa;SP\n"}.items():
+        with open(os.path.join(root, name), "w") as file:
+            file.write(text)
+    wh = Warehouse(spark, "registry_headers")
+    assert [tuple(r)[1:] for r in registry_dimension(wh, root).collect()] == [(7, None, "Alfa", None, None)]
+    assert [r.header for r in wh.read("arquivos_sem_chave").collect()] == [["NOME", "UF"]]
 
 
 def test_folder_scan_feeds_the_file_consolidation(spark, sf001):
