@@ -22,11 +22,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(toxicity.toxicity(model) < 0.5)
 
 
+def row_key():
+    """Tells rows apart that share a doc_id or have none; equal only for equal ids with equal texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame, how: str = "left_anti") -> DataFrame:
+    """The rows of ``docs`` whose key is not in the column of ``keys``, or with "left_semi" those whose key is."""
+    return docs.join(keys.toDF("_key_of_row"), row_key() == F.col("_key_of_row"), how)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the same one in every run.
+
+    Rows are judged by their texts, whether their doc_id is repeated or null.
+    """
+    groups = simhash.near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    left = without_rows(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    # rows with equal id and text have one key: of these, which are few, one is chosen
+    repeated = stored(docs.groupBy(row_key().alias("key")).count().where("count > 1").select("key"), "repeated-rows")
+    if repeated.isEmpty():
+        return left
+    again = without_rows(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return without_rows(left, repeated).unionByName(again)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,9 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that have no copy of a benchmark item."""
-    found = stored(contamination.contaminated(docs, table(spark, data_dir, "benchmark")), "benchmark-copies")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that have no copy of a benchmark item; also rows that share a doc_id are judged on their own."""
+    texts = docs.select(row_key().alias("doc_id"), "text")
+    found = stored(contamination.contaminated(texts, table(spark, data_dir, "benchmark")), "benchmark-copies")
+    return without_rows(docs, found.select("doc_id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
