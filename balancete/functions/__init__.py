@@ -1,6 +1,6 @@
 """Column expressions: parsing, tax-id checks, rendering."""
 
-from balancete.functions.cnpj import cnpj_failure, digits_only, is_valid_cnpj
+from balancete.functions.cnpj import cnpj_failure, digits_only, is_valid_cnpj, repaired_cnpj
 from balancete.functions.common import (
     exact_variance_parts,
     money,
@@ -51,6 +51,7 @@ __all__ = [
     "quarter_label",
     "quarter_number",
     "quarter_start_date",
+    "repaired_cnpj",
     "rounded_mean",
     "rounded_pct_change",
     "sample_stddev",

@@ -60,3 +60,10 @@ def cnpj_failure(col) -> Column:
 def is_valid_cnpj(col) -> Column:
     """True when the tax id passes every check; never NULL."""
     return cnpj_failure(col).isNull()
+
+
+def repaired_cnpj(col) -> Column:
+    """A tax id that was read as a number, with its leading zeros again; other text as it is."""
+    text = as_col(col)
+    damaged = text.rlike(r"^[0-9]{1,14}(\.0)?\z")
+    return F.when(damaged, F.lpad(F.regexp_extract(text, "^[0-9]+", 0), 14, "0")).otherwise(text)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.functions import file_name, quarter_from_name, year_from_name
+
 YEARS = 2
 TARGETS = 3
 
@@ -62,3 +66,22 @@ def discover_archive_links(links: DataFrame, years: int = YEARS, targets: int =
     return direct.unionByName(listed).select(
         "root_url", "target_url", folder.alias("folder"), "archive_url"
     )
+
+
+def changed_archives(links: DataFrame, since: dt.datetime) -> DataFrame:
+    """Archives that are new or changed after ``since``, or of unknown date; each once.
+
+    ``links`` are all links of the fetched pages with the table cell after
+    each, where directory pages show the date.
+    """
+    written = F.when(F.col("next_cell").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"), F.col("next_cell"))
+    archives = links.where(F.lower("href").endswith(".zip")).select(
+        "url",
+        _join_url(F.col("url"), F.col("href")).alias("archive_url"),
+        F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz").alias("modificado"),
+    )
+    found = archives.groupBy("archive_url").agg(F.max("modificado").alias("modificado"), F.count_distinct("url").alias("paginas"))
+    name = file_name("archive_url")
+    return found.where(F.col("modificado").isNull() | (F.col("modificado") > F.lit(since))).select(
+        "*", year_from_name(name).alias("ano"), quarter_from_name(name).alias("trimestre")
+    )

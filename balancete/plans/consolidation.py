@@ -4,6 +4,7 @@ the operator dimension and the expense fact, and keep them current."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -164,55 +165,48 @@ FROM g
 )
 
 
-STAGES = (
-    "consolidate_expense_lines",
-    "summarize_valid_expenses",
-    "build_operator_dimension",
-    "load_expense_fact",
-)
-
-
 class StageFailed(RuntimeError):
     """A refresh stage failed; later stages did not run."""
 
 
-def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run consolidation, summary, dimension and fact loads in order.
+def run_stages(wh: Warehouse, stages: dict[str, Callable[[], DataFrame]]) -> list[tuple[str, int]]:
+    """Run ``stages`` in order; each returns what it stored. Gives (stage, rows) of each.
 
-    Each stage reads the stored output of the earlier ones. The first
-    failing stage stops the run: its status is stored with the completed
-    stages, and the job raises. Returns (stage, rows_written) per stage.
+    The first failing stage stops the run: its status is stored with the completed
+    stages, and the job raises.
     """
-    inputs = Inputs(spark, data_dir)
-    wh = Warehouse(spark, "refresh_all_stages")
     done: list[tuple[str, int]] = []
-    state: dict = {}
-
-    def consolidate():
-        state["consolidated"] = store_consolidated(wh, inputs.consolidated())
-        export_consolidated(wh, state["consolidated"], inputs.ledger)
-        return state["consolidated"].count()
-
-    def summary():
-        return export_summary(wh, summarize_valid(state["consolidated"])).count()
-
-    def dimension():
-        state["dim"] = wh.save(
-            typed(inputs.dimension(), DIMENSION), "operadoras", sort_by=("registro_ans",)
-        )
-        return state["dim"].count()
-
-    def fact():
-        return load_fact(wh, state["consolidated"], state["dim"], inputs.registry_rows).count()
-
-    for stage, run in zip(STAGES, (consolidate, summary, dimension, fact)):
+    for stage, run in stages.items():
         try:
-            rows = run()
+            rows = run().count()
         except Exception as exc:
             _store_status(wh, done, (stage, "failed", str(exc)))
             raise StageFailed(f"stage {stage} failed; later stages did not run") from exc
         done.append((stage, rows))
     _store_status(wh, done, None)
+    return done
+
+
+def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run consolidation, summary, dimension and fact loads in order.
+
+    Each stage reads the stored output of the earlier ones (see
+    :func:`run_stages` for failures). Returns (stage, rows_written) per stage.
+    """
+    inputs = Inputs(spark, data_dir)
+    wh = Warehouse(spark, "refresh_all_stages")
+
+    def consolidate():
+        lines = store_consolidated(wh, inputs.consolidated())
+        export_consolidated(wh, lines, inputs.ledger)
+        return lines
+
+    done = run_stages(wh, {
+        "consolidate_expense_lines": consolidate,
+        "summarize_valid_expenses": lambda: export_summary(wh, summarize_valid(wh.read("consolidado"))),
+        "build_operator_dimension": lambda: wh.save(typed(inputs.dimension(), DIMENSION), "operadoras", sort_by=("registro_ans",)),
+        "load_expense_fact": lambda: load_fact(wh, wh.read("consolidado"), wh.read("operadoras"), inputs.registry_rows),
+    })
     return spark.createDataFrame(done, "stage string, rows_written bigint")
 
 

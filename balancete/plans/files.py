@@ -3,13 +3,15 @@ exports (hand-off CSV, zipped CSV, SQL inserts, JSON responses)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions import file_name
 from balancete.operators.consolidate import consolidate_lines
-from balancete.operators.discovery import discover_archive_links as discover_links
+from balancete.operators.discovery import changed_archives, discover_archive_links as discover_links
 from balancete.operators.lookup import (
     history_identifiers,
     operator_history,
@@ -43,6 +45,19 @@ def discover_archive_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_links(extract_links(pages))
 
 
+def plan_incremental_downloads(
+    spark: SparkSession, data_dir: str, last_visit: dt.datetime = dt.datetime(2024, 1, 1)
+) -> DataFrame:
+    """Statement archives that are new or changed since ``last_visit``, of all fetched pages.
+
+    Stores the pages that could not be fetched, since links may be missing there.
+    """
+    pages = Inputs(spark, data_dir).tables.listing_pages
+    wh = Warehouse(spark, "plan_incremental_downloads")
+    wh.save(pages.where("html IS NULL").select("url", "fetched_at", "http_status"), "paginas_nao_lidas")
+    return changed_archives(extract_links(pages, next_cell=True), last_visit)
+
+
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member of every readable zip archive; unreadable
     archives are stored apart with the reason."""

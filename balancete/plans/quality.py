@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators import periods, quality
+from balancete.operators import coverage, periods, quality
 from balancete.operators.consolidate import distinct_lines
 from balancete.operators.fact import orphan_lines
 from balancete.plans.inputs import Inputs
 from balancete.plans.sql import (
     CONSOLIDATED_CTE,
+    DIMENSION_CTE,
     LEDGER_DISTINCT_CTE,
     amount_ok_sql,
     cnpj_reason_sql,
     cnpj_valid_sql,
     key_sql,
     quarter_sql,
+    round_div_sql,
     year_sql,
 )
 from balancete.plans.storage import Warehouse
@@ -243,3 +245,36 @@ FROM g
 WHERE razao_social_primeira IS DISTINCT FROM razao_social_ultima OR uf_primeira IS DISTINCT FROM uf_ultima
    OR cnpj_primeira IS DISTINCT FROM cnpj_ultima
 """
+
+
+def statement_coverage_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the registered operators that delivered, per quarter and state; missing ones are stored."""
+    inputs = Inputs(spark, data_dir)
+    wh = Warehouse(spark, "statement_coverage_per_quarter")
+    delivered = wh.save(coverage.delivered_statements(inputs.ledger), "entregas")
+    owed = wh.save(coverage.owed_statements(delivered, inputs.registry), "declaracoes_devidas")
+    wh.save(owed.where("NOT entregue").drop("entregue"), "declaracoes_faltantes", ("ano", "trimestre"))
+    return coverage.coverage(owed)
+
+
+STATEMENT_COVERAGE_PER_QUARTER_SQL = (
+    "WITH "
+    + DIMENSION_CTE
+    + f""", l AS (
+    SELECT DISTINCT {year_sql('f')} AS ano, {quarter_sql('f')} AS trimestre, k
+    FROM (SELECT regexp_replace(source_file, '^.*/', '') AS f, {key_sql('coalesce(reg_ans, cd_op)')} AS k FROM ledger_lines)
+), o AS (
+    SELECT d.registro_ans, d.uf,
+           CASE WHEN regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(x, '%Y-%m-%d')
+                WHEN regexp_full_match(x, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(x, '%d/%m/%Y') END AS since
+    FROM dim d JOIN (SELECT row_no, data_registro_ans AS x FROM operator_registry) USING (row_no)
+), c AS (
+    SELECT q.ano, q.trimestre, o.uf, count(*) AS d, count(l.k) AS e
+    FROM (SELECT DISTINCT ano, trimestre FROM l) q
+    JOIN o ON since IS NULL OR since < make_date(q.ano, CAST(substr(q.trimestre, 1, 1) AS INTEGER) * 3 - 2, 1) + INTERVAL 3 MONTH
+    LEFT JOIN l ON l.ano = q.ano AND l.trimestre = q.trimestre AND l.k = o.registro_ans
+    GROUP BY ALL
+)
+SELECT ano, trimestre, uf, d AS devidas, e AS entregues, CAST({round_div_sql('e * 10000', 'd')} AS DECIMAL(5,2)) AS cobertura_pct FROM c
+"""
+)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions import coerce_key, file_name, quarter_from_name, year_from_name
+from balancete.functions import coerce_key, file_name, is_valid_cnpj, quarter_from_name, repaired_cnpj, year_from_name
 from balancete.operators.consolidate import IDENTITY, REGISTRY_VALUES, consolidate_lines, enrich, with_missing_values
+from balancete.operators.dimension import operator_dimension
+from balancete.operators.quality import summarize_valid
 from balancete.plans.joins import bounded_broadcast, row_bound
 from balancete.plans.storage import PERIOD_PARTITIONS, Warehouse, period_filter, touched_periods, typed
 from balancete.schemas import CONSOLIDATED, CONSOLIDATED_COLUMNS
@@ -103,3 +105,23 @@ def registry_dimension(wh: Warehouse, path: str) -> DataFrame:
     keyed = rows.withColumn("registro_ans", coerce_key("registro_ans")).where("registro_ans IS NOT NULL")
     first = keyed.groupBy("source", "registro_ans").agg(F.min_by(F.struct("cnpj", "razao_social", "modalidade", "uf"), "row_no").alias("line"))
     return wh.save(first.select("source", "registro_ans", "line.*"), "operadoras_por_arquivo")
+
+
+def repair_tax_ids(wh: Warehouse, ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Operators whose tax id is valid only once its lost zeros are back, with the expenses this regains.
+
+    Stores the validated summary computed with the repaired ids.
+    """
+    rows = row_bound(registry)
+    repaired = registry.withColumn("cnpj", repaired_cnpj("cnpj"))
+    lines = wh.save(typed(consolidate_lines(ledger, repaired, rows), CONSOLIDATED), "consolidado", PERIOD_PARTITIONS, IDENTITY)
+    wh.save(summarize_valid(lines), "despesas_agregadas")
+    found = operator_dimension(registry).select("registro_ans", "cnpj", repaired_cnpj("cnpj").alias("cnpj_reparado"))
+    found = found.where(~is_valid_cnpj("cnpj") & is_valid_cnpj("cnpj_reparado"))
+    regained = lines.where("valor_despesa > 0").groupBy("registro_ans").agg(
+        F.count(F.lit(1)).alias("linhas"), F.sum("valor_despesa").alias("valor")
+    )
+    return found.join(regained, "registro_ans", "left").select(
+        "registro_ans", "cnpj", "cnpj_reparado",
+        F.coalesce("linhas", F.lit(0)).alias("linhas"), F.coalesce("valor", F.lit(0)).cast("decimal(28,2)").alias("valor"),
+    )

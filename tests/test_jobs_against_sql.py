@@ -48,6 +48,7 @@ JOBS = [
     (quality, "ingest_quality_counts"),
     (quality, "orphan_expense_lines"),
     (quality, "late_file_report"),
+    (quality, "statement_coverage_per_quarter"),
     (quality, "file_period_mismatch"),
     (lookup, "search_operators_paged"),
     (lookup, "resolve_operator_identifiers"),
