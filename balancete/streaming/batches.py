@@ -18,14 +18,17 @@ ROCKSDB = {
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession):
+def state_on_disk(spark: SparkSession, partitions: int | None = None):
     """Streams started inside keep their state in RocksDB and store only its changes.
 
     The state may then be larger than the executors' memory, and a batch costs
-    what it changes, not what the state holds.
+    what it changes, not what the state holds. It is cut into ``partitions``
+    (by default those of shuffles) when a stream first starts, and stays so;
+    each costs every batch some time.
     """
-    before = {key: spark.conf.get(key, None) for key in ROCKSDB}
-    for key, value in ROCKSDB.items():
+    settings = ROCKSDB if partitions is None else ROCKSDB | {"spark.sql.shuffle.partitions": str(partitions)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield

@@ -59,8 +59,13 @@ def start_consolidation(
     with_totals: bool = False,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the consolidation stream over Parquet files landing in ``source_dir``."""
+    """Start the consolidation stream over Parquet files landing in ``source_dir``.
+
+    Choose ``state_partitions`` for the lines that the stream will ever see, about
+    20 million each; it cannot change once the stream has started.
+    """
     lines = (
         spark.readStream.schema(LEDGER_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -71,7 +76,7 @@ def start_consolidation(
     writer = new_lines.writeStream.foreachBatch(ConsolidationSink(root, with_totals))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with state_on_disk(spark):
+    with state_on_disk(spark, state_partitions):
         return writer.start()
 
 
