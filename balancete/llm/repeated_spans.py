@@ -86,13 +86,15 @@ def index_block(rows: pa.Table, starts: np.ndarray, window_words: int) -> pa.Tab
     pieces = [(i, a, b) for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(block.index)])) if a < b]
     steps = np.diff(block.index, prepend=np.uint64(0))
     number = rows["block"][0].as_py()
+    # a range names only the documents that its own windows are in
+    named = [np.unique(block.first[a:b], return_inverse=True) for _, a, b in pieces]
     return pa.table({
         "range": pa.array([i for i, _, _ in pieces], pa.int32()),
         "block": pa.array([number] * len(pieces), pa.int32()),
         "first_window": pa.array([block.index[a : a + 1].tobytes() for _, a, _ in pieces], pa.binary()),
         "steps": pa.array([pack(steps[a + 1 : b]) if b > a + 1 else b"" for _, a, b in pieces], pa.binary()),
-        "first": pa.array([pack(block.first[a:b]) for _, a, b in pieces], pa.binary()),
-        "doc_ids": pa.array([block.doc_ids.tobytes()] * len(pieces), pa.binary()),
+        "first": pa.array([pack(first) for _, first in named], pa.binary()),
+        "doc_ids": pa.array([block.doc_ids[documents].tobytes() for documents, _ in named], pa.binary()),
     })
 
 

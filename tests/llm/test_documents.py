@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from tokenizers import Tokenizer
 
 from balancete.llm import line_frequency, prefix_tokens, repeated_spans, simhash
+from balancete.llm.corpus import range_starts
 from tests.llm.conftest import words
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -143,3 +145,10 @@ def test_token_counts_of_every_prefix(documents, no_documents):
     texts = [(d.doc_id, d.text or "") for d in documents.collect()]
     assert found == sorted(((i, len(t.encode()), count(t)) for i, t in texts), key=str)
     assert prefix_tokens.token_prefixes(no_documents, VOCABULARY).count() == 0
+
+
+def test_index_of_windows_does_not_grow_with_the_number_of_ranges():
+    texts = [" ".join(words(i, 150)).encode() for i in range(1500)]
+    rows = pa.table({"block": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
+    few, many = (repeated_spans.index_block(rows, range_starts(n), 13).nbytes for n in (24, 2500))
+    assert many < 2 * few
