@@ -34,11 +34,11 @@ def ids(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
 
 
-def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """One hash for each run of SEED_WORDS words."""
-    n = max(0, len(words) - SEED_WORDS + 1)
+def seed_hashes(words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
+    """One hash for each run of ``size`` words."""
+    n = max(0, len(words) - size + 1)
     out = np.zeros(n, np.uint64)
-    for i in range(SEED_WORDS):
+    for i in range(size):
         out = (out ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(31)
     return out
@@ -68,16 +68,27 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 @dataclass(frozen=True)
 class Index:
-    """Seeds of some items in order, with the item and place of each."""
+    """Seeds of some items in order, with the item and place of each.
+
+    Items too short for a seed are phrases: by their number of words, their
+    hashes in order and the items' ids.
+    """
 
     items: dict
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    phrases: dict[int, tuple[np.ndarray, list]]
 
 
 def item_index(items: list[tuple[int, np.ndarray]], shares: dict[int, float]) -> Index:
     """Seeds are n-grams whose words make them rare, whatever number of copies they are in."""
+    phrases = {}
+    for size in range(1, SEED_WORDS):
+        short = sorted((int(seed_hashes(w, size)[0]), item_id) for item_id, w in items if len(w) == size)
+        if short:
+            phrases[size] = (np.array([h for h, _ in short], np.uint64), [item_id for _, item_id in short])
+    items = [(item_id, words) for item_id, words in items if len(words) >= SEED_WORDS]
     seeds, item, place = [], [], []
     for number, (_, words) in enumerate(items):
         logs = np.log([shares.get(w, 0) + 1e-9 for w in words.tolist()])
@@ -91,15 +102,25 @@ def item_index(items: list[tuple[int, np.ndarray]], shares: dict[int, float]) ->
     every = np.concatenate([*seeds, np.empty(0, np.uint64)])
     order = np.argsort(every, kind="stable")
     join = lambda parts: np.concatenate([*parts, np.empty(0, np.int64)]).astype(np.int64)[order]
-    return Index(dict(enumerate(items)), every[order], join(item), join(place))
+    return Index(dict(enumerate(items)), every[order], join(item), join(place), phrases)
+
+
+def find_phrases(words: np.ndarray, index: Index) -> list[tuple]:
+    """(item_id, 1, start, end) of each phrase that is in ``words``, at its first place."""
+    found = []
+    for size, (hashes, item_ids) in index.phrases.items():
+        own, first = np.unique(seed_hashes(words, size), return_index=True)
+        low, high = np.searchsorted(own, hashes), np.searchsorted(own, hashes, "right")
+        found += [(item_ids[k], 1.0, int(first[low[k]]), int(first[low[k]]) + size) for k in np.flatnonzero(high > low).tolist()]
+    return found
 
 
 def find_items(text: bytes | None, index: Index, least: float) -> list[tuple]:
     """(item_id, score, start, end) of each item that the text has a copy of; places count plain words."""
     words = ids(plain_words(text))
-    own = seed_hashes(words)
+    own, found = seed_hashes(words), find_phrases(words, index)
     if not len(own) or not len(index.seeds):
-        return []
+        return found
     low = np.searchsorted(index.seeds, own)
     hits = np.flatnonzero(index.seeds[np.minimum(low, len(index.seeds) - 1)] == own)
     regions: dict[int, list[list[int]]] = {}
@@ -112,7 +133,6 @@ def find_items(text: bytes | None, index: Index, least: float) -> list[tuple]:
                 known[-1][1] = max(known[-1][1], start + 2 * size)
             else:
                 known.append([start, start + 2 * size])
-    found = []
     for number, places in regions.items():
         item_id, item = index.items[number]
         best = max(
@@ -130,9 +150,10 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataF
     ``score`` is the alignment's score as a share of that of an exact copy;
     copies from ``least`` on are returned, the best one of each item. Seeds are
     chosen by how often their words are in all documents. Items are searched
-    for in blocks of bounded size, each in one pass. Items with fewer than
-    three words and null texts are in no document. Rows with one doc_id are
-    searched on their own.
+    for in blocks of bounded size, each in one pass. Items of one or two words are
+    found where a document has just these words in a row. Items without words
+    and null texts are in no document. Rows with one doc_id are searched on
+    their own.
     """
     ship_package(docs.sparkSession)
     items = items.select("item_id", text_bytes().alias("text"))
@@ -142,7 +163,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataF
     out = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        known = [(r.item_id, w) for r in rows if len(w := ids(plain_words(bytes(r.text or b"")))) >= SEED_WORDS]
+        known = [(r.item_id, w) for r in rows if len(w := ids(plain_words(bytes(r.text or b""))))]
         vocabulary = np.unique(np.concatenate([w for _, w in known] or [np.empty(0, np.uint64)]))
         index = item_index(known, word_shares(texts, vocabulary))
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections import deque
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.workspace import stored
 
-#: Membership patterns that the flow is solved for on the driver; more are an error.
-MAX_PATTERNS = 5_000
+#: Membership patterns up to which a row for each is broadcast; more are joined by shuffling.
+BROADCAST_PATTERNS = 100_000
 #: Documents of a pattern among which the last ones are chosen in order.
 LAST_DOCUMENTS = 10_000
 ORDER_BITS, RANGE_BITS = 60, 10
@@ -38,43 +39,63 @@ def cheapest_flow(supplies: dict, members: dict, quotas: dict, copies: int) -> d
 
     ``supplies`` has the words of each pattern, ``members`` its sources, ``quotas``
     the words that each source wants. A pattern's k-th copy costs 2k - 1 a word,
-    so texts are repeated as evenly as the quotas allow. Words are sent along
-    cheapest paths from a pattern with room to a source that wants words; a
-    path may move what another pattern gives to a source.
+    so texts are repeated as evenly as the quotas allow: all first copies are
+    sent before any second one. A source takes words from a pattern with room,
+    or from one whose words another source can replace. A source that finds no
+    more words finds none later among the same copies.
     """
     sent = {(p, s): 0 for p in supplies for s in members[p]}
     given, wanted = dict.fromkeys(supplies, 0), dict(quotas)
-    by_source = {s: [p for p in supplies if s in members[p]] for s in quotas}
-    while True:
-        # cost and room of one more word from each pattern
-        price = {p: (2 * (given[p] // n) + 1, n - given[p] % n) for p, n in supplies.items() if n and given[p] < copies * n}
-        best = None
-        for source in (s for s, n in wanted.items() if n > 0):
-            seen, queue = {source: None}, [source]
-            while queue:
-                at = queue.pop(0)
-                for pattern in by_source[at]:
-                    if pattern in price and (best is None or price[pattern][0] < best[0]):
-                        best = (price[pattern][0], source, at, pattern, dict(seen))
-                    for other in members[pattern]:
-                        if other not in seen and sent[pattern, other]:
-                            seen[other] = (at, pattern)
-                            queue.append(other)
-        if best is None:
-            return given
-        _, source, at, pattern, back = best
-        moves, room, end = [], min(price[pattern][1], wanted[source]), at
-        while back[end]:
-            towards, via = back[end]
-            room = min(room, sent[via, end])
-            moves.append((via, end, towards))
-            end = towards
-        given[pattern] += room
-        sent[pattern, at] += room
-        for via, taken, towards in moves:
-            sent[via, taken] -= room
-            sent[via, towards] += room
-        wanted[source] -= room
+    by_source = {s: [] for s in quotas}
+    for pattern in supplies:
+        for source in members[pattern]:
+            by_source[source].append(pattern)
+    for _ in range(copies):
+        room = dict(supplies)
+        fresh = {s: [p for p in own if room[p]] for s, own in by_source.items()}
+        for source in quotas:
+            while wanted[source] > 0 and (path := path_to_room(source, fresh, room, by_source, members, sent)):
+                moves, pattern, at = path
+                words = min([room[pattern], wanted[source], *(sent[via, taken] for via, taken, _ in moves)])
+                room[pattern] -= words
+                given[pattern] += words
+                sent[pattern, at] += words
+                for via, taken, towards in moves:
+                    sent[via, taken] -= words
+                    sent[via, towards] += words
+                wanted[source] -= words
+    return given
+
+
+def path_to_room(source, fresh: dict, room: dict, by_source: dict, members: dict, sent: dict) -> tuple | None:
+    """The nearest pattern with room for ``source``: (moves, pattern, the source it gives to), or None.
+
+    A move (pattern, from, to) lets a pattern give words to another of its sources.
+    """
+    back, queue = {source: None}, deque([source])
+    while queue:
+        at = queue.popleft()
+        while fresh[at] and not room[fresh[at][-1]]:
+            fresh[at].pop()
+        if fresh[at]:
+            moves, end = [], at
+            while back[end]:
+                towards, via = back[end]
+                moves.append((via, end, towards))
+                end = towards
+            return moves, fresh[at][-1], at
+        for pattern in by_source[at]:
+            for other in members[pattern]:
+                if other not in back and sent[pattern, other]:
+                    back[other] = (at, pattern)
+                    queue.append(other)
+    return None
+
+
+def per_pattern(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A row for each membership pattern, to join with documents."""
+    known = spark.createDataFrame(rows, schema)
+    return F.broadcast(known) if len(rows) <= BROADCAST_PATTERNS else known
 
 
 def select_words(docs: DataFrame, given: dict[str, int], sizes: dict[str, int], seed: int) -> DataFrame:
@@ -93,8 +114,7 @@ def select_words(docs: DataFrame, given: dict[str, int], sizes: dict[str, int],
 
     def placed() -> DataFrame:
         rows = [(p, low, whole[p], rest) for p, (low, rest) in place.items()]
-        known = docs.sparkSession.createDataFrame(rows, "pattern string, low long, whole long, rest long")
-        return ranked.join(F.broadcast(known), "pattern")
+        return ranked.join(per_pattern(docs.sparkSession, rows, "pattern string, low long, whole long, rest long"), "pattern")
 
     width, documents = ORDER_BITS, LAST_DOCUMENTS + 1
     while width and documents > LAST_DOCUMENTS:
@@ -127,7 +147,9 @@ def mix(docs: DataFrame, cycle: tuple[int, ...] = (3, 1, 2), share: Fraction = F
     at most ``copies`` times a source's words. Documents are summed by
     membership pattern, a minimum-cost flow routes the patterns' words to the
     sources, and documents are chosen by a seeded hash of doc_id. ``taken`` is
-    the number of words that the mix takes of a document, repeats counted.
+    the number of words that the mix takes of a document, repeats counted. The
+    flow is solved on Spark's driver, which holds a row for each combination of
+    sources that occurs, never one for each document.
 
     Also returned, for each document's first source: source_size and target.
     Null and empty texts have size 0 and give nothing. An empty table gives an
@@ -137,16 +159,18 @@ def mix(docs: DataFrame, cycle: tuple[int, ...] = (3, 1, 2), share: Fraction = F
     sized = stored(
         docs.select("doc_id", "sources", words.alias("size"), F.to_json(F.struct("sources")).alias("pattern")), "sized-documents"
     )
-    found = sized.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources; name fewer sources")
+    found = sized.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
+    found.sort(key=lambda r: r.pattern)
     members = {r.pattern: tuple(dict.fromkeys(r.sources or ())) for r in found}
     sizes = {r.pattern: r["size"] for r in found}
     sources = sorted({s for own in members.values() for s in own}, key=lambda s: (s is None, s or ""))
     weights = {s: cycle[i % len(cycle)] for i, s in enumerate(sources)}
-    source_sizes = {s: sum(sizes[p] for p, own in members.items() if s in own) for s in sources}
+    source_sizes = dict.fromkeys(sources, 0)
+    for pattern, own in members.items():
+        for source in own:
+            source_sizes[source] += sizes[pattern]
     targets = capped_targets(source_sizes, weights, share * sum(sizes.values()), copies)
     given = cheapest_flow(sizes, members, {s: int(t) for s, t in targets.items()}, copies)
     rows = [(p, source_sizes[own[0]], float(targets[own[0]])) for p, own in members.items() if own]
-    first = docs.sparkSession.createDataFrame(rows, "pattern string, source_size long, target double")
-    return select_words(sized, given, sizes, seed).join(F.broadcast(first), "pattern", "left")
+    first = per_pattern(docs.sparkSession, rows, "pattern string, source_size long, target double")
+    return select_words(sized, given, sizes, seed).join(first, "pattern", "left")

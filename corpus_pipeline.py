@@ -57,10 +57,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that have no copy of a benchmark item; also rows that share a doc_id are judged on their own."""
+    """Documents that have no copy of a benchmark item; also rows that share a doc_id are judged on their own.
+
+    One or two words in a row that are also a whole item do not make a document a copy.
+    """
     texts = docs.select(row_key().alias("doc_id"), "text")
     found = stored(contamination.contaminated(texts, table(spark, data_dir, "benchmark")), "benchmark-copies")
-    return without_rows(docs, found.select("doc_id").distinct())
+    return without_rows(docs, found.where("end_word - start_word > 2").select("doc_id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

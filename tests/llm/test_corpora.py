@@ -9,6 +9,7 @@ import math
 import os
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -89,6 +90,27 @@ def test_copies_of_items_are_found(spark, documents):
     assert contamination.contaminated(documents.limit(0), items).count() == 0
 
 
+def test_copies_are_those_of_a_full_alignment(spark):
+    items = {i: words(600 + i, 20 + 5 * i) for i in range(6)}
+    pick = np.random.default_rng(5)
+    edit = lambda w, share: [x if pick.random() > share else f"new{pick.integers(99)}" for x in w if pick.random() > share / 2]
+    texts = {i: words(700 + i, 80) + edit(items[i % 6], 0.05 * (i // 6)) + words(800 + i, 80) for i in range(30)}
+    every = {(d, i): contamination.align(contamination.ids([w.encode() for w in item]), contamination.ids([w.encode() for w in text]))
+             for d, text in texts.items() for i, item in items.items()}
+    expected = {k: best[0] / (2 * len(items[k[1]])) for k, best in every.items() if best[0] >= 0.4 * 2 * len(items[k[1]])}
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w), "clash") for i, w in rows.items()], f"{name} long, text string, score string")
+    found = contamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected and len(expected) >= 25
+
+
+def test_short_items_are_found_as_phrases(spark):
+    texts = ["a Blue, moon and a blue moon", "blue cheese moon", "moon", "", None, "x " * 50_000 + "blue moon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue moon"), (2, "cheese"), (3, "?"), (4, "Blue moon!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.score, r.start_word, r.end_word) for r in contamination.contaminated(docs, items).collect()}
+    assert found == {(d, i, 1.0, at, at + 2) for i in (1, 4) for d, at in ((0, 1), (5, 50_000))} | {(1, 2, 1.0, 1, 2)}
+
+
 def test_alignment_against_the_full_matrix():
     pick = np.random.default_rng(1)
     for _ in range(50):
@@ -130,8 +152,6 @@ def test_states_learn_rare_words(spark, monkeypatch):
 
 
 def test_forward_recursion_sums_over_all_state_paths():
-    from itertools import product
-
     pick = np.random.default_rng(2)
     norm = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
     model = hidden_markov.Model(np.arange(2, dtype=np.uint64), norm(pick.random(2), 0), norm(pick.random((2, 2)), 1), norm(pick.random((4, 2)), 0))
@@ -166,3 +186,41 @@ def test_flow_with_overlapping_sources():
     assert given == {"a": 10, "ab": 10}
     targets = mixing.capped_targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, Fraction(150), 2)
     assert targets == {"a": 20, "b": 130}
+
+
+def test_flow_against_every_possible_mixture():
+    pick = np.random.default_rng(4)
+    for _ in range(60):
+        sources = "abc"
+        members = {p: p for p in pick.choice(["a", "b", "c", "ab", "bc", "ac", "abc"], 3, replace=False).tolist()}
+        supplies = {p: int(pick.integers(0, 4)) for p in members}
+        quotas = {s: int(pick.integers(0, 6)) for s in sources}
+        groups = [set(c) for n in (1, 2, 3) for c in combinations(sources, n)]
+
+        def possible(given):
+            # words of patterns that are in a group of sources alone must find a place there
+            return all(sum(n for p, n in given.items() if set(p) <= g) <= sum(quotas[s] for s in g) for g in groups)
+
+        def cost(given):
+            copies = lambda p, n: sum(2 * (i // supplies[p]) + 1 for i in range(n))
+            return -sum(given.values()), sum(copies(p, n) for p, n in given.items())
+
+        every = (dict(zip(supplies, n)) for n in product(*(range(2 * n + 1) for n in supplies.values())))
+        best = min(cost(given) for given in every if possible(given))
+        found = mixing.cheapest_flow(supplies, members, quotas, 2)
+        assert possible(found) and cost(found) == best
+
+
+def test_mixture_of_thousands_of_sources(spark):
+    docs = spark.range(12_000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 7 + 1).cast("int")).alias("text"),
+        F.when(F.col("id") < 11_000, F.array(F.concat(F.lit("s"), F.col("id") % 6_000)))
+        .otherwise(F.array(F.concat(F.lit("s"), F.col("id") % 50), F.concat(F.lit("s"), F.col("id") % 49))).alias("sources"),
+    )
+    found = mixing.mix(docs).collect()
+    assert len(found) == 12_000 and all(0 <= r.taken <= 2 * r["size"] for r in found)
+    alone = {r.sources[0]: r.target for r in found if len(set(r.sources)) == 1 and int(r.sources[0][1:]) >= 50}
+    taken = Counter()
+    for r in found:
+        taken[r.sources[0]] += r.taken
+    assert len(alone) == 5_950 and all(0 <= target - taken[s] < 1 for s, target in alone.items())

@@ -30,7 +30,7 @@ def folder(spark):
     """Labels and benchmark items for the stages that read them."""
     path = tempfile.mkdtemp(prefix="corpus-")
     spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame([(1, text(900, 40)), (2, None)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(1, text(900, 40)), (2, None), (3, text(11, 2))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 
 
