@@ -3,11 +3,12 @@ operator search with paging, identifier resolution and expense history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions import digits_only
 from balancete.plans.joins import bounded_broadcast
+from balancete.workspace import stored
 
 LIST_ROUTE = "/api/operadoras"
 HISTORY_ROUTE = "/api/operadoras/{identificador}/despesas"
@@ -45,117 +46,121 @@ def text_grams(text, n: int):
     ).otherwise(F.array().cast("array<string>"))
 
 
-def search_matches(searches: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
-    """Operators matching each distinct search text, numbered in registry order.
+#: Registry lines whose operators are compared with a search text, and counted, together.
+BLOCK_LINES = 4096
+#: Operators whose substrings one task lists; each has about a hundred.
+INDEXED_AT_ONCE = 1000
+QUESTION = ("_s", "page", "page_limit")
+
+
+def block_of(row_no) -> Column:
+    """The block of registry lines that ``row_no`` is in."""
+    return F.floor(F.col(row_no) / BLOCK_LINES).alias("_block")
+
+
+def candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each text beside the rows of ``index`` that have its first three characters (or all of it, when shorter).
+
+    ``texts`` has ``_s`` and ``_block``, ``index`` a row for each ``_gram`` and ``_block``.
+    Texts meet the index block by block, so that a piece which many texts
+    start with and many names have is the work of many tasks. The index is far
+    larger than the names it comes from, so it is never broadcast.
+    """
+    return texts.withColumn("_gram", F.substring("_s", 1, GRAM)).join(index.hint("merge"), ["_gram", "_block"])
+
+
+def spread(dim: DataFrame, dim_rows: int | None) -> DataFrame:
+    """``dim`` in as many parts as listing its substrings takes; a dimension is small before that."""
+    return dim.repartition("registro_ans") if dim_rows is None else dim.repartition(dim_rows // INDEXED_AT_ONCE + 1, "registro_ans")
+
+
+def in_all_blocks(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each text with the number of every block that ``rows`` has."""
+    return texts.crossJoin(F.broadcast(rows.select("_block").distinct()))
+
+
+def operator_matches(texts: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
+    """``texts`` (``_s`` and ``_block``) beside the operators of their blocks that match, one row a match.
 
     Matching is a literal, case-folded substring test over the legal name,
-    the tax id and the key in plain digits; an empty or NULL search matches
-    every operator. No text is compared with every operator: each
-    operator's searchable fields are indexed by all their substrings of
-    zero to three characters, a text probes the index with its first three
-    characters (or all of it when shorter), and only those candidates are
-    tested. Each numbering window holds one text's matches, at most one
-    dimension's worth of rows.
+    the tax id and the key in plain digits; an empty search matches
+    every operator. The searchable fields are indexed by all their substrings
+    of zero to three characters, and only operators that have the start of a
+    text are tested.
     """
-    fields = dim.select(
-        "registro_ans",
-        "row_no",
-        F.lower("razao_social").alias("_name"),
-        F.col("cnpj").alias("_cnpj"),
-        F.col("registro_ans").cast("string").alias("_key"),
-    )
+    fields = {"_name": F.lower("razao_social"), "_cnpj": F.col("cnpj"), "_key": F.col("registro_ans").cast("string")}
+    fields = {name: F.coalesce(value, F.lit("")) for name, value in fields.items()}
+    grams = [text_grams(F.col(c), n) for c in fields for n in range(1, GRAM + 1)]
     # the empty gram indexes every operator, for the empty search
-    grams = F.array_distinct(
-        F.flatten(
-            F.array(
-                F.array(F.lit("")),
-                *[
-                    text_grams(F.coalesce(F.col(c), F.lit("")), n)
-                    for c in ("_name", "_cnpj", "_key")
-                    for n in range(1, GRAM + 1)
-                ],
-            )
-        )
-    )
-    index = fields.select("registro_ans", "row_no", F.explode(grams).alias("_gram"))
-    texts = searches.select(F.coalesce(F.col("search"), F.lit("")).alias("_search")).distinct()
-    texts = texts.withColumn("_s", F.lower("_search"))
-    probe = F.when(F.length("_s") <= GRAM, F.col("_s")).otherwise(F.substring("_s", 1, GRAM))
-    candidates = (
-        texts.withColumn("_gram", probe)
-        .join(index, "_gram")
-        .select("_search", "_s", "registro_ans", "row_no")
-        .distinct()
-    )
-    checked = candidates.join(bounded_broadcast(fields, dim_rows), ["registro_ans", "row_no"])
-    s = F.col("_s")
-    hit = (
-        F.coalesce(F.col("_name").contains(s), F.lit(False))
-        | F.coalesce(F.col("_cnpj").contains(s), F.lit(False))
-        | F.coalesce(F.col("_key").contains(s), F.lit(False))
-    )
-    literal = checked.where(hit).select("_search", "registro_ans", "row_no")
-    matched = literal.join(
-        bounded_broadcast(dim.select("registro_ans", "cnpj", "razao_social", "modalidade", "uf"), dim_rows),
-        "registro_ans",
-    )
-    w = Window.partitionBy("_search").orderBy("row_no")
-    totals = Window.partitionBy("_search")
-    return matched.select(
-        "_search",
-        F.row_number().over(w).cast("bigint").alias("posicao"),
-        F.count(F.lit(1)).over(totals).alias("total"),
-        "registro_ans",
-        "cnpj",
-        "razao_social",
-        "modalidade",
-        "uf",
+    grams = F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *grams)))
+    index = spread(dim, dim_rows).select("registro_ans", "row_no", block_of("row_no"), *[v.alias(c) for c, v in fields.items()])
+    found = candidates(texts, index.withColumn("_gram", F.explode(grams)))
+    has = [F.col(c).contains(F.col("_s")) for c in fields]
+    return found.where(has[0] | has[1] | has[2])
+
+
+def match_counts(searches: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
+    """How many operators match each search text, by block of registry lines.
+
+    Columns: ``_s``, ``_block``, ``n`` (matches in the block, at least 1), ``before``
+    (in earlier blocks) and ``total``. The matches themselves, which grow with
+    texts times operators, are counted where they are found and never kept.
+    """
+    texts = in_all_blocks(searches.select("_s").distinct(), dim.select(block_of("row_no")))
+    counts = operator_matches(texts, dim, dim_rows).groupBy("_s", "_block").agg(F.count(F.lit(1)).alias("n"))
+    text = Window.partitionBy("_s")
+    earlier = text.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counted = counts.select(
+        "*", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(text).alias("total")
     )
+    return stored(counted, "search-counts")
+
+
+def match_totals(counts: DataFrame) -> DataFrame:
+    """``_s`` and ``total`` of the texts that have matches."""
+    return counts.where("before = 0").select("_s", "total")
 
 
 def search_operators_paged(requests: DataFrame, dim_with_row_no: DataFrame, dim_rows: int | None) -> DataFrame:
     """One page of matching operators for every valid list request."""
     reqs = valid_list_requests(requests)
-    return page_rows(reqs, search_matches(reqs, dim_with_row_no, dim_rows))
+    pages = page_rows(reqs, match_counts(reqs, dim_with_row_no, dim_rows), dim_with_row_no, dim_rows)
+    return reqs.select("request_id", *QUESTION).join(pages, list(QUESTION)).select(
+        "request_id", "posicao", "registro_ans", "cnpj", "razao_social", "modalidade", "uf", "total", "total_pages"
+    )
 
 
 def valid_list_requests(requests: DataFrame) -> DataFrame:
-    """List requests with a page and page size from 1 on; ``_search`` is '' for no text."""
+    """List requests with a page and page size from 1 on; ``_s`` is the lower-cased text, '' for none."""
     reqs = list_requests(requests).where((F.col("page") >= 1) & (F.col("page_limit") >= 1))
-    return reqs.withColumn("_search", F.coalesce(F.col("search"), F.lit("")))
+    return reqs.withColumn("_s", F.lower(F.coalesce(F.col("search"), F.lit(""))))
+
 
+def page_rows(reqs: DataFrame, counts: DataFrame, dim: DataFrame, dim_rows: int | None) -> DataFrame:
+    """The operators on each page that ``reqs`` ask for (see :func:`match_counts`), in registry order.
 
-def page_rows(reqs: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows of ``matches`` (see :func:`search_matches`) on each request's page."""
-    totals = matches.groupBy("_search").agg(F.max("total").alias("total"))
-    # Each request expands to exactly the positions of its page that exist,
-    # then picks those rows by an equi-join on (search, position): the work
-    # is proportional to the answer, never to requests x matches.
+    Requests for the same page of the same text are answered once. The counts
+    tell which blocks of registry lines a page lies in; only there are matches looked up again.
+    """
     lo = (F.col("page").cast("bigint") - 1) * F.col("page_limit") + 1
     hi = F.least(F.col("page").cast("bigint") * F.col("page_limit"), F.col("total"))
-    wanted = (
-        reqs.join(totals, "_search")
-        .where(lo <= hi)
-        .select(
-            "request_id",
-            "_search",
-            "page_limit",
-            "total",
-            F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("posicao"),
-        )
+    asked = reqs.select(*QUESTION).distinct().join(match_totals(counts), "_s").select("*", lo.alias("_lo"), hi.alias("_hi"))
+    asked = stored(asked.where("_lo <= _hi"), "search-pages")
+    blocks = (
+        asked.select("_s", "_lo", "_hi").distinct()
+        .join(counts.drop("total"), "_s")
+        .where("before < _hi AND before + n >= _lo")
+        .select("_s", "_block", "before").distinct()
     )
-    joined = wanted.join(matches.drop("total"), ["_search", "posicao"])
-    pages = F.ceil(F.col("total") / F.col("page_limit")).cast("bigint")
-    return joined.select(
-        "request_id",
-        "posicao",
-        "registro_ans",
-        "cnpj",
-        "razao_social",
-        "modalidade",
-        "uf",
+    in_block = Window.partitionBy("_s", "_block").orderBy("row_no")
+    position = (F.col("before") + F.row_number().over(in_block)).cast("bigint")
+    numbered = operator_matches(blocks, dim, dim_rows).select("_s", position.alias("posicao"), "registro_ans")
+    wanted = asked.select(*QUESTION, "total", F.explode(F.sequence("_lo", "_hi")).alias("posicao"))
+    details = bounded_broadcast(dim.select("registro_ans", "cnpj", "razao_social", "modalidade", "uf"), dim_rows)
+    return wanted.join(numbered, ["_s", "posicao"]).join(details, "registro_ans").select(
+        *QUESTION, "posicao", "registro_ans", "cnpj", "razao_social", "modalidade", "uf",
         F.col("total").cast("bigint").alias("total"),
-        pages.alias("total_pages"),
+        F.ceil(F.col("total") / F.col("page_limit")).cast("bigint").alias("total_pages"),
     )
 
 

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from balancete.functions import folded
 from balancete.operators.lookup import (
     GRAM,
+    QUESTION,
+    block_of,
+    candidates,
+    in_all_blocks,
+    match_counts,
+    match_totals,
     page_rows,
     resolve_identifiers,
-    search_matches,
     search_texts,
+    spread,
     text_grams,
     valid_list_requests,
 )
@@ -31,22 +37,20 @@ def list_responses(requests: DataFrame, dim_with_row_no: DataFrame, dim_rows: in
     """One document for each valid list request: its page of operators and the totals.
 
     A request without matches or with a page past the end has an empty list.
-    Matches and totals are stored, so that joins can split a text that very
-    many requests have. A document holds at most one page.
+    Each page is put together once, however many requests ask for it.
     """
     asked = valid_list_requests(requests)
-    matches = stored(search_matches(asked, dim_with_row_no, dim_rows), "search-matches")
-    totals = stored(matches.groupBy("_search").agg(F.max("total").alias("total")), "search-totals")
+    counts = match_counts(asked, dim_with_row_no, dim_rows)
     text = lambda c: F.coalesce(c, F.lit("")).alias(c)
     operator = F.struct("registro_ans", *map(text, ("cnpj", "razao_social", "modalidade", "uf")))
     pages = (
-        page_rows(asked, matches)
-        .groupBy("request_id")
+        page_rows(asked, counts, dim_with_row_no, dim_rows)
+        .groupBy(*QUESTION)
         .agg(F.array_sort(F.collect_list(F.struct("posicao", operator.alias("operator")))).alias("_rows"))
-        .select("request_id", F.transform("_rows", lambda r: r["operator"]).cast(f"array<{OPERATOR}>").alias("data"))
+        .select(*QUESTION, F.transform("_rows", lambda r: r["operator"]).cast(f"array<{OPERATOR}>").alias("data"))
     )
     total = F.coalesce("total", F.lit(0)).cast("bigint")
-    return asked.join(totals, "_search", "left").join(pages, "request_id", "left").select(
+    return asked.join(match_totals(counts), "_s", "left").join(pages, list(QUESTION), "left").select(
         "request_id", _list_or_empty("data", OPERATOR), total.alias("total"), "page", "page_limit",
         F.ceil(total / F.col("page_limit")).cast("bigint").alias("total_pages"),
     )
@@ -82,18 +86,18 @@ def unanswered_searches(requests: DataFrame, dim_with_row_no: DataFrame, dim_row
     compared only with names that have its first piece.
     """
     asked = stored(search_texts(requests).groupBy("search").agg(F.count(F.lit(1)).alias("pedidos")), "search-texts")
-    answered = search_matches(asked, dim_with_row_no, dim_rows).select(F.col("_search").alias("search")).distinct()
-    missed = stored(asked.join(answered, "search", "left_anti").withColumn("_text", folded("search")), "unanswered")
-    names = stored(dim_with_row_no.select("registro_ans", folded("razao_social").alias("_name")), "folded-names")
+    asked = asked.withColumn("_s", F.lower("search"))
+    answered = match_totals(match_counts(asked, dim_with_row_no, dim_rows))
+    missed = stored(asked.join(answered, "_s", "left_anti").select("search", "pedidos", folded("search").alias("_s")), "unanswered")
+    names = stored(dim_with_row_no.select("registro_ans", block_of("row_no"), folded("razao_social").alias("_name")), "folded-names")
     pieces = F.array_distinct(F.flatten(F.array(*[text_grams(F.col("_name"), n) for n in range(1, GRAM + 1)])))
-    index = names.where(F.col("_name").isNotNull()).select("_name", F.explode(pieces).alias("_piece"))
+    index = spread(names, dim_rows).where(F.col("_name").isNotNull()).withColumn("_gram", F.explode(pieces))
+    texts = in_all_blocks(missed.where(F.col("_s") != "").select("_s").distinct(), names)
     found = (
-        missed.where(F.col("_text") != "")
-        .withColumn("_piece", F.substring("_text", 1, GRAM))
-        .join(index, "_piece")
-        .where(F.col("_name").contains(F.col("_text")))
-        .groupBy("search").agg(F.count(F.lit(1)).alias("operadoras"))
+        candidates(texts, index)
+        .where(F.col("_name").contains(F.col("_s")))
+        .groupBy("_s").agg(F.count(F.lit(1)).alias("operadoras"))
     )
-    return missed.join(found, "search", "left").select(
+    return missed.join(found, "_s", "left").select(
         "search", "pedidos", F.coalesce("operadoras", F.lit(0)).cast("bigint").alias("operadoras")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import quarter_start_date, sql_literal
+from balancete.operators.lookup import QUESTION
 
 OPERATOR_INSERT = "INSERT INTO operadoras (registro_ans, cnpj, razao_social, uf) VALUES ("
 LINE_INSERT = (
@@ -59,31 +60,26 @@ def _text(c):
 
 
 def list_page_documents(pages: DataFrame, requests: DataFrame) -> DataFrame:
-    """{data: [...], meta: {total, page, limit, total_pages}} per list request.
+    """{data: [...], meta: {total, page, limit, total_pages}} per list request with operators on its page.
 
-    A page holds at most page_limit rows of a fixed-size dimension.
+    ``pages`` has the rows of each page once (see ``page_rows``), and its document is written once.
     """
     rec = F.struct(
         *[_text(c).alias(c) for c in ("registro_ans", "cnpj", "razao_social", "modalidade", "uf")]
     )
-    grouped = pages.groupBy("request_id").agg(
+    grouped = pages.groupBy(*QUESTION).agg(
         F.array_sort(F.collect_list(F.struct("posicao", rec.alias("r")))).alias("_rows"),
         F.max("total").alias("total"),
         F.max("total_pages").alias("total_pages"),
     )
-    req = requests.select(
-        "request_id",
-        F.coalesce("page", F.lit(1)).alias("page"),
-        F.coalesce("page_limit", F.lit(10)).alias("limit"),
-    )
     doc = F.to_json(
         F.struct(
             F.transform("_rows", lambda x: x["r"]).alias("data"),
-            F.struct("total", "page", "limit", "total_pages").alias("meta"),
+            F.struct("total", "page", F.col("page_limit").alias("limit"), "total_pages").alias("meta"),
         )
     )
-    return grouped.join(req, "request_id").select(
-        F.lit("operadoras").alias("tipo"), F.col("request_id").cast("string").alias("chave"), doc.alias("documento")
+    return requests.join(grouped.select(*QUESTION, doc.alias("documento")), list(QUESTION)).select(
+        F.lit("operadoras").alias("tipo"), F.col("request_id").cast("string").alias("chave"), "documento"
     )
 
 

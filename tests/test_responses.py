@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from balancete.operators import accounts, responses
 from balancete.operators.lookup import HISTORY_ROUTE, LIST_ROUTE
@@ -102,3 +103,21 @@ def test_totals_after_every_day(spark):
     )
     got = sorted((r.dia.day, r.linhas_dia, r.valor_dia, r.total) for r in accounts.total_revisions(lines).collect())
     assert got == [(1, 2, 3, 3), (9, 1, 4, 7)]
+
+
+@pytest.fixture(scope="module")
+def many_operators(spark):
+    """More operators than one block of registry lines has, two of three with the same word in their name."""
+    number = F.col("id").cast("int")
+    name = F.when(number % 3 > 0, F.concat(F.lit("SAÚDE "), number.cast("string"))).otherwise("VIDA")
+    return spark.range(1, 10_001).select(
+        (number + 700_000).alias("registro_ans"), F.lit("x").alias("cnpj"), name.alias("razao_social"),
+        F.lit("m").alias("modalidade"), F.lit("SP").alias("uf"), F.col("id").alias("row_no"),
+    )
+
+
+def test_tolerant_matches_are_counted_over_all_blocks(spark, many_operators):
+    requests = asked(spark, [(1, LIST_ROUTE, "saude", 1, 5, None), (2, LIST_ROUTE, "Saude ", 1, 5, None)])
+    found = responses.unanswered_searches(requests, many_operators, 10_000)
+    assert sorted(tuple(r) for r in found.collect()) == [("Saude ", 1, 6667), ("saude", 1, 6667)]
+    assert "BroadcastHashJoin [_gram" not in found._jdf.queryExecution().toString()
