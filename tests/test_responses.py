@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.operators import accounts, responses
+from balancete.operators import accounts, lookup, responses
 from balancete.operators.lookup import HISTORY_ROUTE, LIST_ROUTE
 
 LARGEST = 2**31 - 1
@@ -116,6 +116,23 @@ def many_operators(spark):
     )
 
 
+def test_matches_are_counted_by_block_and_not_kept(spark, many_operators):
+    requests = lookup.valid_list_requests(asked(spark, [(1, LIST_ROUTE, "SAÚDE", 1, 5, None), (2, LIST_ROUTE, "saúde", 2, 5, None)]))
+    counts = lookup.match_counts(requests, many_operators, 10_000)
+    assert counts.count() == 3
+    assert [tuple(r) for r in lookup.match_totals(counts).collect()] == [("saúde", 6667)]
+
+
+def test_a_page_may_lie_in_two_blocks(spark, many_operators):
+    requests = asked(spark, [(1, LIST_ROUTE, "saúde", 28, 100, None), (2, LIST_ROUTE, None, 41, 100, None), (3, LIST_ROUTE, "SAÚDE", 28, 100, None)])
+    rows = lookup.search_operators_paged(requests, many_operators, 10_000).collect()
+    lines = {1: [n for n in range(1, 10_001) if n % 3], 2: list(range(1, 10_001))}
+    lines[3] = lines[1]
+    for request, first, total in ((1, 2700, 6667), (2, 4000, 10_000), (3, 2700, 6667)):
+        got = sorted((r.posicao, r.registro_ans - 700_000, r.total) for r in rows if r.request_id == request)
+        assert got == [(p + 1, lines[request][p], total) for p in range(first, first + 100)]
+
+
 def test_tolerant_matches_are_counted_over_all_blocks(spark, many_operators):
     requests = asked(spark, [(1, LIST_ROUTE, "saude", 1, 5, None), (2, LIST_ROUTE, "Saude ", 1, 5, None)])
     found = responses.unanswered_searches(requests, many_operators, 10_000)
