@@ -133,6 +133,14 @@ def test_a_page_may_lie_in_two_blocks(spark, many_operators):
         assert got == [(p + 1, lines[request][p], total) for p in range(first, first + 100)]
 
 
+def test_requests_for_one_page_share_its_document(spark, many_operators):
+    requests = asked(spark, [(i, LIST_ROUTE, ("saúde", "SAÚDE")[i % 2], 28, 100, None) for i in range(50)])
+    documents = responses.list_responses(requests, many_operators, 10_000)
+    assert {(r.total, len(r.data), r.data[0].registro_ans) for r in documents.collect()} == {(6667, 100, 704_051)}
+    pages = lookup.page_rows(lookup.valid_list_requests(requests), lookup.match_counts(lookup.valid_list_requests(requests), many_operators, 10_000), many_operators, 10_000)
+    assert pages.count() == 100
+
+
 def test_tolerant_matches_are_counted_over_all_blocks(spark, many_operators):
     requests = asked(spark, [(1, LIST_ROUTE, "saude", 1, 5, None), (2, LIST_ROUTE, "Saude ", 1, 5, None)])
     found = responses.unanswered_searches(requests, many_operators, 10_000)
