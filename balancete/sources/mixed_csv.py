@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from balancete.workspace import ship_package
 
 ROW_SCHEMA = "source string, line_no long, fields array<string>, dropped boolean"
-CHUNK = 50_000
+CHUNK = 10_000
 _CODECS = {"UTF-8": "utf-8", "UTF-8-BOM": "utf-8-sig", "ISO-8859-1": "latin-1"}
 
 

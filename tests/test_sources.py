@@ -9,6 +9,8 @@ import zipfile
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from balancete.plans import files
@@ -19,6 +21,7 @@ from balancete.sources.columns import registry_positions
 from balancete.sources.folders import scan_delivered_files
 from balancete.sources.stage_csv import read_stage_csv, write_stage_csv
 from balancete.sources.zipped_csv import read_zipped_csv, write_zipped_csv
+from balancete.workspace import HANDED_BYTES, few_files_at_once
 
 ODD_TEXT = [
     "plain",
@@ -120,3 +123,16 @@ def test_folder_scan_feeds_the_file_consolidation(spark, sf001):
         return (rel, r.line_no, r.registro_ans, r.ano, r.trimestre, r.valor_despesa, r.descricao, r.uf)
 
     assert sorted(map(key, from_folder.collect())) == sorted(map(key, from_table.collect()))
+
+
+def test_python_workers_get_few_files_at_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='files-')}/files"
+    spark.range(60).select(F.expr("cast(repeat(cast(id % 10 as string), 1000000) as binary)").alias("content")).coalesce(1).write.parquet(path)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"bytes": [int(batch["content"].str.len().sum())]})
+
+    with few_files_at_once(spark):
+        handed = [r.bytes for r in spark.read.parquet(path).coalesce(1).mapInPandas(sizes, "bytes long").collect()]
+    assert sum(handed) == 60_000_000 and max(handed) <= HANDED_BYTES + 1_000_000
