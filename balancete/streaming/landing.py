@@ -16,6 +16,10 @@ from balancete.streaming.batches import ANY_AGE, BatchTables
 from balancete.streaming.consolidation import read_consolidated
 
 
+#: Files that are waiting are handled in batches of about this size: a batch has costs of its own, however few files it has.
+BATCH_BYTES = 1_000_000_000
+
+
 def path_below(root: str):
     """The column ``path`` from below the folder ``root`` on, wherever that lies."""
     folder = urlparse(root).path.rstrip("/") if ":/" in root else root.rstrip("/")
@@ -27,7 +31,7 @@ def start_ingest(
     root: str,
     registry: DataFrame,
     tables: str,
-    files_per_batch: int = 1000,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     large_bytes: int = RANGE_BYTES,
 ) -> StreamingQuery:
@@ -38,14 +42,16 @@ def start_ingest(
     later is not read again. Each batch adds to the tables below ``tables``:
     ``consolidado`` (by year and quarter), ``perfis`` (how each text file was read,
     or why not) and ``arquivos_ilegiveis`` (damaged archives with the reason). Many
-    tasks read one text file over ``large_bytes``, and one archive.
+    tasks read one text file over ``large_bytes``, and one archive. A batch has
+    ``files_per_batch`` files, or by default as many as make up ``BATCH_BYTES``.
     """
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", DELIVERY_GLOB)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*most)
         .option("maxFileAge", ANY_AGE)
         .load(root)
     )

@@ -101,3 +101,13 @@ def test_landing_folder_handles_each_file_once(spark, large_bytes):
     reports = lambda table: spark.read.option("basePath", f"{root}/out/{table}").parquet(f"{root}/out/{table}/lote=*")
     assert sorted(r.path for r in reports("arquivos_ilegiveis").collect()) == ["/bad.zip", "/cut.zip"]
     assert {r.source for r in reports("perfis").where("status = 'skipped'").collect()} == {"/x/no_columns.csv"}
+
+
+def test_small_files_are_handled_in_one_batch(spark):
+    # made-up deliveries
+    root = Path(tempfile.mkdtemp(prefix="landing-"))
+    (root / "in").mkdir()
+    for i in range(1_100):
+        (root / "in" / f"{i} 1T2024.csv").write_text("REG_ANS;DESCRICAO;VL_SALDO_FINAL\n1;EVENTO;1,00\n")
+    assert ingest_new_files(spark, f"{root}/in", registry(spark, REG), f"{root}/out").count() == 1_100
+    assert [p.name for p in (root / "out" / "perfis").glob("lote=*")] == ["lote=0"]
