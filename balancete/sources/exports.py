@@ -83,40 +83,31 @@ def list_page_documents(pages: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def history_documents(history: DataFrame) -> DataFrame:
-    """One JSON record per history line, keyed by identifier.
+def history_lines(history: DataFrame) -> DataFrame:
+    """One JSON record (``value``) per history line, by identifier and period.
 
-    An identifier's response is its records in (ano, trimestre) order; lines
-    are never gathered into one array, so a large operator stays spread
-    across tasks.
+    Lines are never gathered into one array: the sort is range-partitioned, so
+    a large operator spreads over several ordered files. It moves the plain
+    columns, and the texts, which are far longer, are made behind it.
     """
-    doc = F.to_json(
-        F.struct(
-            F.col("ano"),
-            F.col("trimestre"),
-            F.col("valor_despesa").cast("double").alias("valor_despesa"),
-            _text("descricao").alias("descricao"),
-        )
-    )
-    line = F.to_json(
-        F.struct(
-            F.col("identificador"),
-            F.col("ano"),
-            F.col("trimestre"),
-            F.col("valor_despesa").cast("double").alias("valor_despesa"),
-            _text("descricao").alias("descricao"),
-        )
-    )
-    return history.select(
-        F.lit("despesas").alias("tipo"),
-        F.col("identificador").alias("chave"),
-        doc.alias("documento"),
-        line.alias("linha"),
+    ordered = history.orderBy("identificador", "ano", "trimestre", "source_file", "line_no")
+    record = F.struct(
+        "identificador",
         "ano",
         "trimestre",
-        "source_file",
-        "line_no",
+        F.col("valor_despesa").cast("double").alias("valor_despesa"),
+        _text("descricao").alias("descricao"),
     )
+    return ordered.select(F.to_json(record).alias("value"))
+
+
+def history_documents(lines: DataFrame) -> DataFrame:
+    """The records of ``history_lines``, each keyed by its identifier instead of holding it."""
+    key = F.from_json("value", "identificador string")["identificador"]
+    # the record starts with its identifier, and a comma follows
+    named = F.length(F.to_json(F.struct(key.alias("identificador"))))
+    doc = F.concat(F.lit("{"), F.col("value").substr(named + 1, F.length("value")))
+    return lines.select(F.lit("despesas").alias("tipo"), key.alias("chave"), doc.alias("documento"))
 
 
 def statistics_document(stats: DataFrame) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators import accounts, lookup, responses
 from balancete.operators.lookup import HISTORY_ROUTE, LIST_ROUTE
+from balancete.plans import files
+from balancete.schemas import API_REQUESTS
+from balancete.workspace import local_path, shared_dir
+from tests.test_changes import ledger, registry
 
 LARGEST = 2**31 - 1
 
@@ -146,3 +152,25 @@ def test_tolerant_matches_are_counted_over_all_blocks(spark, many_operators):
     found = responses.unanswered_searches(requests, many_operators, 10_000)
     assert sorted(tuple(r) for r in found.collect()) == [("Saude ", 1, 6667), ("saude", 1, 6667)]
     assert "BroadcastHashJoin [_gram" not in found._jdf.queryExecution().toString()
+
+
+def test_exported_histories_are_stored_once(spark, tmp_path):
+    names = ["7", "0007", ' "7"\\\n']
+    lines = [("x/1T2024.csv", n, "7", 'EVENTO "A",\r\né') for n in range(2000, 0, -1)]
+    typed = [(i, None, HISTORY_ROUTE, None, None, None, name) for i, name in enumerate(names)]
+    tables = {"ledger_lines": ledger(spark, lines), "operator_registry": registry(spark, [("7", "A", "SP")]), "api_requests": spark.createDataFrame(typed, API_REQUESTS)}
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    runs = lambda: set(Path(local_path(shared_dir(spark)), "balancete").glob("export_json_responses-*"))
+    before = runs()
+    served = files.export_json_responses(spark, str(tmp_path)).where("tipo = 'despesas'").collect()
+    assert sorted(r.chave for r in served) == sorted(names * 2000)
+    documents = {r.documento for r in served}
+    assert len(documents) == 1
+    record = json.loads(documents.pop())
+    assert list(record) == ["ano", "trimestre", "valor_despesa", "descricao"] and record["descricao"] == 'EVENTO "A",\r\né'
+    (run,) = runs() - before
+    written = [json.loads(r.value) for r in spark.read.text(str(run / "json/despesas")).collect()]
+    assert sorted(r.pop("identificador") for r in written) == sorted(names * 2000) and all(r == record for r in written)
+    stored = sum(f.stat().st_size for f in run.rglob("*") if f.is_file())
+    assert stored < sum(len(r.documento) for r in served) / 5
