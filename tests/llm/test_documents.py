@@ -147,6 +147,20 @@ def test_token_counts_of_every_prefix(documents, no_documents):
     assert prefix_tokens.token_prefixes(no_documents, VOCABULARY).count() == 0
 
 
+def test_only_possible_tokens_are_tried():
+    class Tried(set):
+        times = 0
+
+        def __contains__(self, token):
+            self.times += 1
+            return super().__contains__(token)
+
+    own = prefix_tokens.PrefixCounter(VOCABULARY)
+    own.tokens = Tried(own.tokens)
+    assert own.piece_counts(b"xqzj" * 100)[-1] == len(own.merged(b"xqzj" * 100))
+    assert own.tokens.times < 400 * 5
+
+
 def test_index_of_windows_does_not_grow_with_the_number_of_ranges():
     texts = [" ".join(words(i, 150)).encode() for i in range(1500)]
     rows = pa.table({"block": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
