@@ -81,7 +81,8 @@ SELECT 'nula', NULL, CAST(count(*) AS BIGINT), min(row_no) FROM r WHERE k IS NUL
 
 def duplicate_ingested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line identities ingested more than once, and whether copies differ."""
-    return quality.duplicate_ingested_lines(Inputs(spark, data_dir).ledger)
+    inputs = Inputs(spark, data_dir)
+    return quality.duplicate_ingested_lines(inputs.ledger, inputs.ledger_rows)
 
 
 DUPLICATE_INGESTED_LINES_SQL = """
