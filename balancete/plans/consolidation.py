@@ -13,7 +13,7 @@ from balancete.operators.consolidate import consolidate_lines, lines_read_and_ke
 from balancete.operators.fact import FACT_COLUMNS, fact_rows, with_row_ids
 from balancete.operators.quality import flag_quality, summarize_flagged, summarize_valid
 from balancete.plans.inputs import Inputs
-from balancete.plans.joins import bounded_broadcast
+from balancete.plans.joins import bounded_broadcast, dealt
 from balancete.plans.sql import CONSOLIDATED_CTE, cents_sql, cnpj_valid_sql, round_div_sql
 from balancete.plans.storage import PERIOD_PARTITIONS, Warehouse, period_filter, touched_periods, typed
 from balancete.schemas import CONSOLIDATED, DIMENSION, SUMMARY
@@ -239,21 +239,22 @@ SELECT 'load_expense_fact', CAST(count(*) AS BIGINT) FROM accepted
 DEFAULT_MERGE_CUTOFF = dt.datetime(2024, 1, 1)
 
 
-def merge_lines(wh: Warehouse, table: str, batch: DataFrame) -> None:
+def merge_lines(wh: Warehouse, table: str, batch: DataFrame, table_rows: int | None = None) -> None:
     """Upsert consolidated ``batch`` rows into ``table`` by line identity.
 
     Only the (ano, trimestre) partitions the batch touches are read and
     rewritten: stored rows whose identity is in the batch are replaced by
     the batch's values, new identities are inserted. The merged partitions
     are staged first, since a table cannot be overwritten while read.
-    Merging the same batch again leaves the table unchanged.
+    Merging the same batch again leaves the table unchanged. ``table_rows`` bounds
+    the stored rows, which are dealt out by it.
     """
     batch = typed(batch, CONSOLIDATED).persist()
     periods = touched_periods(batch)
     current = wh.read(table, list(CONSOLIDATED.fieldNames())).where(period_filter(periods))
-    kept = current.join(batch.select(*IDENTITY), list(IDENTITY), "left_anti")
+    kept = dealt(current, table_rows, *IDENTITY).join(batch.select(*IDENTITY), list(IDENTITY), "left_anti")
     staged = wh.save(kept.unionByName(batch), f"{table}_merge_stage", sort_by=IDENTITY)
-    wh.overwrite_partitions(staged, table)
+    wh.overwrite_partitions(staged, table, (*PERIOD_PARTITIONS, *IDENTITY))
     batch.unpersist()
 
 
@@ -268,11 +269,12 @@ def merge_new_lines_into_fact(
     inputs = Inputs(spark, data_dir)
     wh = Warehouse(spark, "merge_new_lines_into_fact")
     arrived = F.col("arrived_at")
-    start = consolidate_lines(inputs.ledger.where(arrived <= F.lit(cutoff)), inputs.registry, inputs.registry_rows)
-    store_consolidated(wh, start)
+    consolidated = lambda lines: consolidate_lines(
+        lines, inputs.registry, inputs.registry_rows, ledger_rows=inputs.ledger_rows
+    )
+    store_consolidated(wh, consolidated(inputs.ledger.where(arrived <= F.lit(cutoff))))
     new_lines = inputs.ledger.where(arrived > F.lit(cutoff))
-    batch = consolidate_lines(new_lines, inputs.registry, inputs.registry_rows)
-    merge_lines(wh, "consolidado", batch)
+    merge_lines(wh, "consolidado", consolidated(new_lines), inputs.ledger_rows)
     wh.save(new_lines.agg(F.max("arrived_at").alias("ultima_chegada")), "merge_log")
     return wh.read("consolidado", list(CONSOLIDATED.fieldNames()))
 

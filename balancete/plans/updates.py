@@ -42,7 +42,7 @@ def replace_files(wh: Warehouse, table: str, ledger: DataFrame, registry: DataFr
     )
     kept = current.join(files.select("source_file"), "source_file", "left_anti")
     staged = wh.save(kept.unionByName(lines), f"{table}_replace_stage", sort_by=IDENTITY)
-    wh.overwrite_partitions(staged, table)
+    wh.overwrite_partitions(staged, table, (*PERIOD_PARTITIONS, *IDENTITY))
     for ano, trimestre in set(periods) - set(touched_periods(staged)):
         wh.replace_partition(staged.limit(0), table, {"ano": ano, "trimestre": trimestre})
     return replaced
@@ -75,7 +75,7 @@ def update_operators(wh: Warehouse, table: str, registry: DataFrame) -> DataFram
         value = lambda c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c))
         updated = lines.where(period_filter(periods)).join(new, "registro_ans", "left")
         updated = updated.withColumns({c: value(c) for c in REGISTRY_VALUES}).select(*CONSOLIDATED_COLUMNS)
-        wh.overwrite_partitions(wh.save(updated, f"{table}_update_stage", sort_by=IDENTITY), table)
+        wh.overwrite_partitions(wh.save(updated, f"{table}_update_stage", sort_by=IDENTITY), table, (*PERIOD_PARTITIONS, *IDENTITY))
     return changed
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from balancete.operators import quality
+from balancete.operators.consolidate import consolidate_lines
+from balancete.plans import storage
+from balancete.plans.consolidation import merge_lines, store_consolidated
 from balancete.plans.joins import TASK_ROWS
 from balancete.schemas import LEDGER_LINES
+from tests.test_changes import registry
 
 
 def _ledger(spark, rows):
@@ -17,3 +21,21 @@ def test_duplicates_of_a_large_ledger_are_counted_in_parts_of_bounded_size(spark
     found = quality.duplicate_ingested_lines(ledger, 40 * TASK_ROWS)
     assert found.rdd.getNumPartitions() > 40
     assert sorted(map(tuple, found.collect())) == [("a", 1, 2, False), ("b", 1, 2, True)]
+
+
+def test_a_merge_into_a_large_table_is_dealt_out_and_changes_nothing_else(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 3)
+    name = "d/{0}T2024.csv"
+    old = _ledger(spark, [(name.format(q), n, "EVENTOS") for q in (1, 2) for n in range(4)])
+    new = _ledger(spark, [(name.format(q), n, "SINISTROS") for q in (2, 3) for n in range(2, 6)])
+    operators = registry(spark, [("700001", "A", "SP")])
+    lines = lambda ledger: consolidate_lines(ledger, operators, 1, ledger_rows=40 * TASK_ROWS)
+    assert lines(old).rdd.getNumPartitions() > 40
+    wh = storage.Warehouse(spark, "large_merge_test")
+    store_consolidated(wh, lines(old))
+    merge_lines(wh, "consolidado", lines(new), 40 * TASK_ROWS)
+    got = {(r.source_file, r.line_no): r.descricao for r in wh.read("consolidado").collect()}
+    assert wh.read("consolidado").count() == len(got) == 14
+    assert got == {(name.format(q), n): "EVENTOS" for q in (1, 2) for n in range(4)} | {
+        (name.format(q), n): "SINISTROS" for q in (2, 3) for n in range(2, 6)
+    }
