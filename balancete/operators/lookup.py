@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions import digits_only
-from balancete.plans.joins import bounded_broadcast
+from balancete.plans.joins import bounded_broadcast, dealt
 from balancete.workspace import stored
 
 LIST_ROUTE = "/api/operadoras"
@@ -50,7 +50,11 @@ def text_grams(text, n: int):
 BLOCK_LINES = 4096
 #: Operators whose substrings one task lists; each has about a hundred.
 INDEXED_AT_ONCE = 1000
+#: Rows of the index, and of the texts beside its blocks, that an operator stands for at most, about.
+INDEX_ROWS = 200
 QUESTION = ("_s", "page", "page_limit")
+#: What the matches of a text in a block are grouped by; its start, which comes with the text, is what they are shuffled by.
+MATCHES_OF = ("_gram", "_block", "_s")
 
 
 def block_of(row_no) -> Column:
@@ -58,14 +62,20 @@ def block_of(row_no) -> Column:
     return F.floor(F.col(row_no) / BLOCK_LINES).alias("_block")
 
 
-def candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
+def index_bound(dim_rows: int | None) -> int | None:
+    return None if dim_rows is None else dim_rows * INDEX_ROWS
+
+
+def candidates(texts: DataFrame, index: DataFrame, dim_rows: int | None) -> DataFrame:
     """Each text beside the rows of ``index`` that have its first three characters (or all of it, when shorter).
 
     ``texts`` has ``_s`` and ``_block``, ``index`` a row for each ``_gram`` and ``_block``.
     Texts meet the index block by block, so that a piece which many texts
     start with and many names have is the work of many tasks. The index is far
-    larger than the names it comes from, so it is never broadcast.
+    larger than the names it comes from, so it is never broadcast. All rows of a text
+    and block are in one part; grouping by ``MATCHES_OF`` moves none.
     """
+    index = dealt(index, index_bound(dim_rows), "_gram", "_block")
     return texts.withColumn("_gram", F.substring("_s", 1, GRAM)).join(index.hint("merge"), ["_gram", "_block"])
 
 
@@ -94,7 +104,7 @@ def operator_matches(texts: DataFrame, dim: DataFrame, dim_rows: int | None) ->
     # the empty gram indexes every operator, for the empty search
     grams = F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *grams)))
     index = spread(dim, dim_rows).select("registro_ans", "row_no", block_of("row_no"), *[v.alias(c) for c, v in fields.items()])
-    found = candidates(texts, index.withColumn("_gram", F.explode(grams)))
+    found = candidates(texts, index.withColumn("_gram", F.explode(grams)), dim_rows)
     has = [F.col(c).contains(F.col("_s")) for c in fields]
     return found.where(has[0] | has[1] | has[2])
 
@@ -107,7 +117,8 @@ def match_counts(searches: DataFrame, dim: DataFrame, dim_rows: int | None) -> D
     texts times operators, are counted where they are found and never kept.
     """
     texts = in_all_blocks(searches.select("_s").distinct(), dim.select(block_of("row_no")))
-    counts = operator_matches(texts, dim, dim_rows).groupBy("_s", "_block").agg(F.count(F.lit(1)).alias("n"))
+    counts = operator_matches(texts, dim, dim_rows).groupBy(*MATCHES_OF).agg(F.count(F.lit(1)).alias("n"))
+    counts = dealt(counts.drop("_gram"), index_bound(dim_rows), "_s")
     text = Window.partitionBy("_s")
     earlier = text.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     counted = counts.select(
@@ -148,13 +159,14 @@ def page_rows(reqs: DataFrame, counts: DataFrame, dim: DataFrame, dim_rows: int
     asked = stored(asked.where("_lo <= _hi"), "search-pages")
     blocks = (
         asked.select("_s", "_lo", "_hi").distinct()
-        .join(counts.drop("total"), "_s")
+        .join(dealt(counts.drop("total"), index_bound(dim_rows), "_s"), "_s")
         .where("before < _hi AND before + n >= _lo")
         .select("_s", "_block", "before").distinct()
     )
-    in_block = Window.partitionBy("_s", "_block").orderBy("row_no")
+    in_block = Window.partitionBy(*MATCHES_OF).orderBy("row_no")
     position = (F.col("before") + F.row_number().over(in_block)).cast("bigint")
     numbered = operator_matches(blocks, dim, dim_rows).select("_s", position.alias("posicao"), "registro_ans")
+    numbered = dealt(numbered, index_bound(dim_rows), "_s", "posicao")
     wanted = asked.select(*QUESTION, "total", F.explode(F.sequence("_lo", "_hi")).alias("posicao"))
     details = bounded_broadcast(dim.select("registro_ans", "cnpj", "razao_social", "modalidade", "uf"), dim_rows)
     return wanted.join(numbered, ["_s", "posicao"]).join(details, "registro_ans").select(

@@ -94,7 +94,7 @@ def unanswered_searches(requests: DataFrame, dim_with_row_no: DataFrame, dim_row
     index = spread(names, dim_rows).where(F.col("_name").isNotNull()).withColumn("_gram", F.explode(pieces))
     texts = in_all_blocks(missed.where(F.col("_s") != "").select("_s").distinct(), names)
     found = (
-        candidates(texts, index)
+        candidates(texts, index, dim_rows)
         .where(F.col("_name").contains(F.col("_s")))
         .groupBy("_s").agg(F.count(F.lit(1)).alias("operadoras"))
     )

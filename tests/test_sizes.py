@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from balancete.operators import quality
+from balancete.operators import lookup, quality, responses
 from balancete.operators.consolidate import consolidate_lines
 from balancete.plans import storage
 from balancete.plans.consolidation import merge_lines, store_consolidated
@@ -39,3 +39,19 @@ def test_a_merge_into_a_large_table_is_dealt_out_and_changes_nothing_else(spark,
     assert got == {(name.format(q), n): "EVENTOS" for q in (1, 2) for n in range(4)} | {
         (name.format(q), n): "SINISTROS" for q in (2, 3) for n in range(2, 6)
     }
+
+
+def test_searches_in_a_large_registry_give_the_same_pages(spark):
+    names = ["Vida", "Saúde Vida", "Total", None]
+    dim = spark.createDataFrame(
+        [(n, str(n), names[n % 4], None, "SP", n * 1500) for n in range(1, 13)],
+        "registro_ans int, cnpj string, razao_social string, modalidade string, uf string, row_no long",
+    )
+    asked = [(n, lookup.LIST_ROUTE, text, page, 3, None) for n, (text, page) in enumerate([("vida", 2), ("vi", 1), (None, 4), ("x", 1), ("1", 2)])]
+    requests = spark.createDataFrame(asked, "request_id long, route string, search string, page int, page_limit int, identificador string")
+    large = 40 * TASK_ROWS // lookup.INDEX_ROWS
+    for answer in (lookup.search_operators_paged, responses.list_responses):
+        small = sorted(map(str, answer(requests, dim, 12).collect()))
+        assert small and sorted(map(str, answer(requests, dim, large).collect())) == small
+    texts = lookup.in_all_blocks(spark.createDataFrame([("vida",)], "_s string"), dim.select(lookup.block_of("row_no")))
+    assert lookup.operator_matches(texts, dim, large).rdd.getNumPartitions() > 40
